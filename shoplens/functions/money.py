@@ -40,9 +40,9 @@ def ratio(numerator: Column | str, denominator: Column | str, places: int = 2,
     The numerator is multiplied before dividing, so percentages are exact. NULL when the
     denominator is 0 or NULL.
     """
-    num = _as_col(numerator).cast("decimal(24,2)")
+    num = _as_col(numerator).cast("decimal(30,8)")
     if scale_numerator != 1:
-        num = (num * F.lit(scale_numerator)).cast("decimal(26,2)")
+        num = (num * F.lit(scale_numerator)).cast("decimal(32,8)")
     den = _as_col(denominator).cast("decimal(20,2)")
     out = F.round(F.try_divide(num, F.nullif(den, F.lit(0).cast("decimal(20,2)"))), places)
     target = result_type or (MONEY_TYPE if places <= 2 else f"decimal({20 + places},{places})")
