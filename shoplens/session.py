@@ -42,8 +42,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if sc_dir:
             root = sc_dir
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        # No checkpoint folder named: fall back to the cluster's table storage, which
+        # every executor can reach, rather than any machine-local folder.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_shoplens_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
