@@ -287,15 +287,22 @@ def fx_daily_ohlc(rates: DataFrame) -> DataFrame:
 def rate_intervals(rates: DataFrame, base: str = "USD", quote: str = "NGN") -> DataFrame:
     """Validity intervals [valid_from, valid_to) of each rate of one pair, in UTC wall time.
 
-    Among rows fetched at the same instant the greatest id wins. The window is over the
-    rates of one pair, one row per observation, which is small next to the facts."""
+    Among rows fetched at the same instant the greatest id wins. The next instant is
+    found inside each day by a window partitioned by day; the last rate of a day takes
+    the first instant of the next day that has rates, from a window over one row per
+    day. No window ever holds all of a pair's observations in one task."""
     pair = (rates.where((F.col("base_currency") == base) & (F.col("quote_currency") == quote))
             .select(F.col("fetched_at").cast("timestamp_ntz").alias("valid_from"), "fetched_at", "id", "rate"))
-    latest_per_instant = (pair.groupBy("valid_from")
-                          .agg(F.max_by(F.struct("fetched_at", "rate"), "id").alias("r"))
-                          .select("valid_from", "r.fetched_at", "r.rate"))
-    nxt = F.lead("valid_from").over(Window.orderBy("valid_from"))
-    return latest_per_instant.withColumn("valid_to", nxt)
+    per_instant = (pair.groupBy("valid_from")
+                   .agg(F.max_by(F.struct("fetched_at", "rate"), "id").alias("r"))
+                   .select("valid_from", "r.fetched_at", "r.rate", F.to_date("valid_from").alias("_day")))
+    in_day = per_instant.withColumn("_next", F.lead("valid_from").over(
+        Window.partitionBy("_day").orderBy("valid_from")))
+    day_starts = per_instant.groupBy("_day").agg(F.min("valid_from").alias("_first"))
+    next_day = day_starts.select("_day", F.lead("_first").over(Window.orderBy("_day")).alias("_next_day_first"))
+    return (in_day.join(next_day, "_day")
+            .select("valid_from", "fetched_at", "rate",
+                    F.coalesce("_next", "_next_day_first").alias("valid_to")))
 
 
 def as_of_rates(facts: DataFrame, intervals: DataFrame) -> DataFrame:

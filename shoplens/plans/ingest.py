@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,7 +182,7 @@ def ingest_fx(spark: SparkSession, payloads: DataFrame, table_root: str, existin
     ``existing`` is the table's base snapshot (None when the table is new). New ids are
     above every stored id and ascend in (received_at, payload_id) order."""
     table = AppendTable(spark, table_root, existing)
-    extracted_all = extract_rates(payloads, quote)
+    extracted_all = extract_rates(payloads, quote).persist(StorageLevel.MEMORY_AND_DISK)
     batches = 0
     while max_batches is None or batches < max_batches:
         added = table.appended()
@@ -275,9 +276,9 @@ def marketing_sheet_ingest(spark: SparkSession, location: str) -> DataFrame:
     return run.table
 
 
-def marketing_ingest_restart(spark: SparkSession, location: str, period: str = "month",
-                             batches_per_run: int = 4) -> DataFrame:
-    """Ingest in monthly batches, stopping after a few batches and starting again until
+def marketing_ingest_restart(spark: SparkSession, location: str, period: str = "quarter",
+                             batches_per_run: int = 3) -> DataFrame:
+    """Ingest in quarterly batches, stopping after a few batches and starting again until
     nothing is left; the result equals one uninterrupted run."""
     from shoplens.sources.tables import read_source
     payloads = _payloads(spark, location, "sheet_payloads")
@@ -303,7 +304,7 @@ def fx_append_report(spark: SparkSession, location: str) -> DataFrame:
     return fx_rate_ingest(spark, location)
 
 
-def fx_ingest_restart(spark: SparkSession, location: str, period: str = "month",
+def fx_ingest_restart(spark: SparkSession, location: str, period: str = "quarter",
                       batches_per_run: int = 3) -> DataFrame:
     from shoplens.sources.tables import read_source
     payloads = _payloads(spark, location, "fx_payloads")
