@@ -546,3 +546,43 @@ j AS (SELECT f.order_id, f.order_date, f.order_total_ngn,
 SELECT *, {scaled(half_away_div(f"{cents('order_total_ngn')} * 1000000", 'CAST(usd_rate * 1000000 AS HUGEINT)'), 2, 'DECIMAL(20,2)')}
        AS order_total_usd FROM j
 """
+
+
+def orders_before_signup(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders whose calendar date precedes their customer's signup date, with the gap in days.
+
+    Signup dates come from a separate system and can lag the first order; this lists the
+    affected orders so profile ages and cohort reports can be read with care."""
+    return (orders.select("order_id", "customer_id", "order_date")
+            .join(customers.select("customer_id", "signup_date"), "customer_id")
+            .where(F.to_date("order_date") < F.col("signup_date"))
+            .select("order_id", "customer_id", "order_date", "signup_date",
+                    F.datediff("signup_date", F.to_date("order_date")).alias("days_before_signup")))
+
+
+def monthly_revenue_usd(usd_orders: DataFrame) -> DataFrame:
+    """Monthly revenue in naira and in US dollars at each order's as-of USD/NGN rate.
+
+    Orders placed before the first stored rate have no dollar value; they are counted
+    in ``orders_without_rate`` so the dollar total is never silently partial."""
+    return (usd_orders.groupBy(month_start("order_date").alias("month"))
+            .agg(F.count("*").alias("orders"), money_sum("order_total_ngn").alias("revenue_ngn"),
+                 money_sum("order_total_usd").alias("revenue_usd"),
+                 F.count_if(F.col("usd_rate").isNull()).alias("orders_without_rate")))
+
+
+ORDERS_BEFORE_SIGNUP_SQL = """
+SELECT o.order_id, o.customer_id, o.order_date, c.signup_date,
+       CAST(c.signup_date - CAST(o.order_date AS DATE) AS INTEGER) AS days_before_signup
+FROM shop_orders o JOIN customers c ON o.customer_id = c.customer_id
+WHERE CAST(o.order_date AS DATE) < c.signup_date
+"""
+
+MONTHLY_REVENUE_USD_SQL = f"""
+WITH u AS ({ORDERS_IN_USD_SQL})
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(COUNT(*) AS BIGINT) AS orders,
+       CAST(SUM(order_total_ngn) AS DECIMAL(20,2)) AS revenue_ngn,
+       CAST(SUM(order_total_usd) AS DECIMAL(20,2)) AS revenue_usd,
+       CAST(COUNT(*) FILTER (WHERE usd_rate IS NULL) AS BIGINT) AS orders_without_rate
+FROM u GROUP BY 1
+"""

@@ -96,3 +96,12 @@ def fx_daily_ohlc(spark: SparkSession, location: str) -> DataFrame:
 
 def orders_in_usd(spark: SparkSession, location: str) -> DataFrame:
     return A.orders_in_usd(_facts(spark, location), read_source(spark, location, "exchange_rates"))
+
+
+def orders_before_signup(spark: SparkSession, location: str) -> DataFrame:
+    return A.orders_before_signup(read_source(spark, location, "shop_orders"),
+                                  read_source(spark, location, "customers"))
+
+
+def monthly_revenue_usd(spark: SparkSession, location: str) -> DataFrame:
+    return A.monthly_revenue_usd(orders_in_usd(spark, location))

@@ -44,6 +44,8 @@ CASES = [
     (A.marketing_roas_daily, AO.MARKETING_ROAS_DAILY_SQL),
     (A.fx_daily_ohlc, AO.FX_DAILY_OHLC_SQL),
     (A.orders_in_usd, AO.ORDERS_IN_USD_SQL),
+    (A.orders_before_signup, AO.ORDERS_BEFORE_SIGNUP_SQL),
+    (A.monthly_revenue_usd, AO.MONTHLY_REVENUE_USD_SQL),
 ]
 
 
