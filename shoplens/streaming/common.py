@@ -49,10 +49,13 @@ def batch_folders(spark: SparkSession, root: str) -> list[str]:
     return [f"{root}/{n}" for n in names if store.exists(spark, f"{root}/{n}/{store.MARKER}")]
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write one micro-batch's rows under ``root`` and mark them committed."""
     path = f"{root}/batch={batch_id:09d}"
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
     store.write_marker(df.sparkSession, path, str(batch_id))
 
 
@@ -60,4 +63,10 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = N
     paths = batch_folders(spark, root)
     if not paths:
         return None if schema is None else spark.createDataFrame([], schema)
-    return spark.read.parquet(*paths)
+    return read_folders(spark, root, paths)
+
+
+def read_folders(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    """One scan over the given batch folders of ``root`` (their ``batch=`` names are
+    folder names, not data)."""
+    return spark.read.option("basePath", root).parquet(*paths).drop("batch")

@@ -8,8 +8,9 @@ and a line may be delivered twice at any time. Each micro-batch:
 2. finds the touched orders (orders in the batch, and orders of lines in the batch) and
    recomputes their facts from every stored order row and distinct stored line of those
    orders only, with the same model code as the batch facts;
-3. appends the recomputed facts as a delta tagged with the batch id, and recomputes the
-   daily and hourly rows of the days and hours those orders fall in.
+3. appends the recomputed facts as a delta tagged with the batch id and partitioned by
+   order day, and recomputes the daily and hourly rows of the days and hours those
+   orders fall in, reading only those days.
 
 The current facts (and daily and hourly rows) are the latest delta per key, read with a
 grouped ``max_by`` on the batch id. Values never depend on arrival order, late rows
@@ -25,7 +26,8 @@ from shoplens.functions.money import money_sum
 from shoplens.operators import marts as M
 from shoplens.operators.marts import FACTS_CTES_SQL
 from shoplens.sources.schemas import SCHEMAS
-from shoplens.streaming.common import read_batches, run_stream, table_stream, write_batch
+from shoplens.streaming.common import (batch_folders, read_batches, read_folders, run_stream, table_stream,
+                                       write_batch)
 
 ORDER_COLUMNS = SCHEMAS["shop_orders"].fieldNames()
 LINE_COLUMNS = SCHEMAS["order_items"].fieldNames()
@@ -33,6 +35,9 @@ ENVELOPE = ["kind", "order_id", "customer_id", "order_date", "status", "order_it
             "quantity", "unit_price"]
 FACT_COLUMNS = ["order_id", "customer_id", "order_date", "status", "order_total_ngn", "total_items",
                 "distinct_products"]
+DAILY_COLUMNS = ["order_date", "total_orders", "unique_customers", "order_value_ngn", "average_order_value_ngn",
+                 "total_items"]
+HOURLY_COLUMNS = ["window_start", "orders", "order_value_ngn", "buyers"]
 
 
 def envelope(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -61,9 +66,18 @@ def latest(deltas: DataFrame | None, key: list[str], columns: list[str]) -> Data
 
 
 class OrderFactsStream:
-    def __init__(self, spark: SparkSession, root: str):
+    """State and results of the incremental order facts.
+
+    Fact deltas are partitioned by order day, so recomputing the daily and hourly rows of a
+    batch reads only the days it touched. Every ``compact_every`` batches the latest row per
+    key is rewritten as a new base (also partitioned by day) and later reads combine that
+    base with the deltas written after it, so reads do not grow with the number of batches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
 
     def _part(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -75,42 +89,69 @@ class OrderFactsStream:
         touched = batch.select("order_id").distinct()
         orders = read_batches(self.spark, self._part("orders")).join(touched, "order_id", "left_semi")
         lines = read_batches(self.spark, self._part("lines")).join(touched, "order_id", "left_semi")
-        facts = M.order_facts(orders.dropDuplicates(["order_id"]), lines).cache()
-        write_batch(facts.withColumn("_batch", F.lit(batch_id)), self._part("facts"), batch_id)
-        days = facts.select(F.to_date("order_date").alias("_day")).distinct()
+        facts = (M.order_facts(orders.dropDuplicates(["order_id"]), lines)
+                 .withColumn("_day", F.to_date("order_date")).withColumn("_batch", F.lit(batch_id)).cache())
+        write_batch(facts, self._part("facts"), batch_id, partition_by="_day")
+        # The days of one batch are few (a batch spans hours, late rows reach back weeks).
+        days = [r["_day"] for r in facts.select("_day").distinct().collect()]
+        current = self.facts(days)
         hours = facts.select(F.date_trunc("hour", "order_date").cast("timestamp_ntz").alias("_hour")).distinct()
-        current = self.facts()
-        day_facts = current.join(days, F.to_date(current["order_date"]) == days["_day"], "left_semi")
         hour_facts = current.join(hours, F.date_trunc("hour", current["order_date"]).cast("timestamp_ntz")
                                   == hours["_hour"], "left_semi")
-        write_batch(M.daily_revenue(day_facts).withColumn("_batch", F.lit(batch_id)), self._part("daily"), batch_id)
+        write_batch(M.daily_revenue(current).withColumn("_batch", F.lit(batch_id)), self._part("daily"), batch_id)
         write_batch(hourly_orders(hour_facts).withColumn("_batch", F.lit(batch_id)), self._part("hourly"), batch_id)
         facts.unpersist()
         batch.unpersist()
-
-    def facts(self) -> DataFrame:
-        deltas = read_batches(self.spark, self._part("facts"))
-        out = latest(deltas, ["order_id"], FACT_COLUMNS)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def _latest(self, name: str, key: list[str], columns: list[str], days: list | None = None) -> DataFrame | None:
+        """Latest row per key over the newest base of ``name`` and the deltas after it."""
+        base_root = self._part(f"{name}_base")
+        bases = batch_folders(self.spark, base_root)
+        base_id = int(bases[-1].rsplit("=", 1)[1]) if bases else -1
+        parts = [p for p in batch_folders(self.spark, self._part(name)) if int(p.rsplit("=", 1)[1]) > base_id]
+        frames = []
+        if bases:
+            frames.append(read_folders(self.spark, base_root, bases[-1:]))
+        if parts:
+            frames.append(read_folders(self.spark, self._part(name), parts))
+        if not frames:
+            return None
+        frame = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+        if days is not None and "_day" in frame.columns:
+            frame = frame.where(F.col("_day").isin(days))
+        return latest(frame, key, columns + (["_day"] if "_day" in frame.columns else []))
+
+    def compact(self, batch_id: int) -> None:
+        """Rewrite the latest row per key of facts, daily and hourly rows as new bases."""
+        for name, key, cols, part in (("facts", ["order_id"], FACT_COLUMNS, "_day"),
+                                      ("daily", ["order_date"], DAILY_COLUMNS, None),
+                                      ("hourly", ["window_start"], HOURLY_COLUMNS, None)):
+            current = self._latest(name, key, cols)
+            if current is not None:
+                write_batch(current.withColumn("_batch", F.lit(batch_id)), self._part(f"{name}_base"), batch_id,
+                            partition_by=part)
+
+    def facts(self, days: list | None = None) -> DataFrame:
+        out = self._latest("facts", ["order_id"], FACT_COLUMNS, days)
         if out is None:
             return self.spark.createDataFrame([], M.order_facts(
                 self.spark.createDataFrame([], SCHEMAS["shop_orders"]),
                 self.spark.createDataFrame([], SCHEMAS["order_items"])).schema)
-        return out
+        return out.select(*FACT_COLUMNS)
 
     def daily(self) -> DataFrame:
-        cols = ["order_date", "total_orders", "unique_customers", "order_value_ngn", "average_order_value_ngn",
-                "total_items"]
-        return latest(read_batches(self.spark, self._part("daily")), ["order_date"], cols)
+        return self._latest("daily", ["order_date"], DAILY_COLUMNS).select(*DAILY_COLUMNS)
 
     def hourly(self) -> DataFrame:
-        return latest(read_batches(self.spark, self._part("hourly")), ["window_start"],
-                      ["window_start", "orders", "order_value_ngn", "buyers"])
+        return self._latest("hourly", ["window_start"], HOURLY_COLUMNS).select(*HOURLY_COLUMNS)
 
 
 def run_orders_stream(spark: SparkSession, location: str, work_root: str,
-                      max_files_per_trigger: int | None = None) -> OrderFactsStream:
+                      max_files_per_trigger: int | None = None, compact_every: int = 20) -> OrderFactsStream:
     """Process every order and line file present under ``location`` and stop."""
-    job = OrderFactsStream(spark, f"{work_root}/state")
+    job = OrderFactsStream(spark, f"{work_root}/state", compact_every)
     orders = table_stream(spark, location, "shop_orders", SCHEMAS["shop_orders"], max_files_per_trigger)
     lines = table_stream(spark, location, "order_items", SCHEMAS["order_items"], max_files_per_trigger)
     run_stream(envelope(orders, lines), job.handle, f"{work_root}/checkpoint")

@@ -258,3 +258,26 @@ def test_fx_ingest_resumes_without_double_append(spark, sf_small):
 def test_runnable_forms_have_contract_columns(spark, sf_small, name):
     df = getattr(I, name)(spark, sf_small)
     assert df.count() >= 0 and len(df.columns) >= 3
+
+
+def test_table_defaults_fill_only_omitted_columns(spark):
+    from shoplens.operators.defaults import apply_table_defaults
+    products = spark.createDataFrame([(1, "Mat - Yoga", "Sports", Decimal("10.00"))],
+                                     "product_id bigint, product_name string, category string, price decimal(10,2)")
+    assert apply_table_defaults(products, "products").first()["stock_qty"] == 0
+    explicit = spark.createDataFrame([(1, "Mat - Yoga", "Sports", Decimal("10.00"), None)], SCHEMAS["products"])
+    assert apply_table_defaults(explicit, "products").first()["stock_qty"] is None
+    now = dt.datetime(2026, 7, 6, 8, 0)
+    spend = spark.createDataFrame([("A", "Alpha", "Search", dt.date(2026, 7, 1), Decimal("1.00"), None, None)],
+                                  "campaign_id string, campaign_name string, channel string, spend_date date, "
+                                  "amount_ngn decimal(12,2), clicks int, conversions int")
+    assert apply_table_defaults(spend, "marketing_spend", now=now).first()["loaded_at"] == now
+    rates = spark.createDataFrame([("USD", "NGN", Decimal("1500.000000"), dt.datetime(2026, 1, 2)),
+                                   ("USD", "NGN", Decimal("1501.000000"), dt.datetime(2026, 1, 1))],
+                                  "base_currency string, quote_currency string, rate decimal(14,6), t timestamp")
+    out = apply_table_defaults(rates.withColumnRenamed("t", "fetched_at"), "exchange_rates",
+                               start_id=7, order=["fetched_at"]).orderBy("id").collect()
+    assert [(r["id"], r["rate"], r["source"]) for r in out] == [
+        (7, Decimal("1501.000000"), "exchangerate-api.com"), (8, Decimal("1500.000000"), "exchangerate-api.com")]
+    with pytest.raises(ValueError):
+        apply_table_defaults(rates, "exchange_rates")

@@ -68,3 +68,16 @@ def test_fx_stream_equals_batch_ingest(spark, sf_small):
     assert got.drop("id").exceptAll(batch.drop("id")).count() == 0
     assert batch.drop("id").exceptAll(got.drop("id")).count() == 0
     assert got.select("id").distinct().count() == got.count()
+
+
+def test_order_streams_with_compaction_equal_batch_results(spark, sf_small):
+    src = scratch()
+    orders = read_source(spark, sf_small, "shop_orders")
+    lines = read_source(spark, sf_small, "order_items")
+    split_into_files(orders, src, "shop_orders", 3, 11)
+    split_into_files(lines, src, "order_items", 4, 12)
+    job = run_orders_stream(spark, src, scratch(), max_files_per_trigger=1, compact_every=2)
+    con = duck_views(sf_small)
+    assert_same_rows(job.facts(), con, M.ORDER_FACTS_SQL)
+    assert_same_rows(job.daily(), con, M.DAILY_REVENUE_SQL)
+    assert_same_rows(job.hourly(), con, HOURLY_ORDERS_SQL)
