@@ -10,6 +10,7 @@ driver memory.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | Non
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    store.write_marker(df.sparkSession, path, str(batch_id))
+    store.write_marker(df.sparkSession, path, df.schema.json())
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -68,5 +69,7 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = N
 
 def read_folders(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
     """One scan over the given batch folders of ``root`` (their ``batch=`` names are
-    folder names, not data)."""
-    return spark.read.option("basePath", root).parquet(*paths).drop("batch")
+    folder names, not data). The schema comes from the commit marker, so a batch that
+    wrote no rows still reads as an empty part."""
+    schema = T.StructType.fromJson(json.loads(store.read_marker(spark, paths[-1])))
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths)
