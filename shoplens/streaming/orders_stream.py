@@ -9,8 +9,8 @@ and a line may be delivered twice at any time. Each micro-batch:
    recomputes their facts from every stored order row and distinct stored line of those
    orders only, with the same model code as the batch facts;
 3. appends the recomputed facts as a delta tagged with the batch id and partitioned by
-   order day, and recomputes the daily and hourly rows of the days and hours those
-   orders fall in, reading only those days.
+   order month, and recomputes the daily and hourly rows of the days and hours those
+   orders fall in, reading only the months that hold them.
 
 The current facts (and daily and hourly rows) are the latest delta per key, read with a
 grouped ``max_by`` on the batch id. Values never depend on arrival order, late rows
@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.dates import month_start
 from shoplens.functions.money import money_sum
 from shoplens.operators import marts as M
 from shoplens.operators.marts import FACTS_CTES_SQL
@@ -68,8 +69,8 @@ def latest(deltas: DataFrame | None, key: list[str], columns: list[str]) -> Data
 class OrderFactsStream:
     """State and results of the incremental order facts.
 
-    Fact deltas are partitioned by order day, so recomputing the daily and hourly rows of a
-    batch reads only the days it touched. Every ``compact_every`` batches the latest row per
+    Fact deltas are partitioned by order month (one file per month and batch), so
+    recomputing the daily and hourly rows of a batch reads only the months it touched. Every ``compact_every`` batches the latest row per
     key is rewritten as a new base (also partitioned by day) and later reads combine that
     base with the deltas written after it, so reads do not grow with the number of batches.
     """
@@ -90,10 +91,10 @@ class OrderFactsStream:
         orders = read_batches(self.spark, self._part("orders")).join(touched, "order_id", "left_semi")
         lines = read_batches(self.spark, self._part("lines")).join(touched, "order_id", "left_semi")
         facts = (M.order_facts(orders.dropDuplicates(["order_id"]), lines)
-                 .withColumn("_day", F.to_date("order_date")).withColumn("_batch", F.lit(batch_id)).cache())
-        write_batch(facts, self._part("facts"), batch_id, partition_by="_day")
+                 .withColumn("_month", month_start("order_date")).withColumn("_batch", F.lit(batch_id)).cache())
+        write_batch(facts.repartition("_month"), self._part("facts"), batch_id, partition_by="_month")
         # The days of one batch are few (a batch spans hours, late rows reach back weeks).
-        days = [r["_day"] for r in facts.select("_day").distinct().collect()]
+        days = [r["_day"] for r in facts.select(F.to_date("order_date").alias("_day")).distinct().collect()]
         current = self.facts(days)
         hours = facts.select(F.date_trunc("hour", "order_date").cast("timestamp_ntz").alias("_hour")).distinct()
         hour_facts = current.join(hours, F.date_trunc("hour", current["order_date"]).cast("timestamp_ntz")
@@ -119,18 +120,20 @@ class OrderFactsStream:
         if not frames:
             return None
         frame = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
-        if days is not None and "_day" in frame.columns:
-            frame = frame.where(F.col("_day").isin(days))
-        return latest(frame, key, columns + (["_day"] if "_day" in frame.columns else []))
+        if days is not None and "_month" in frame.columns:
+            months = sorted({d.replace(day=1) for d in days})
+            frame = frame.where(F.col("_month").isin(months) & F.to_date("order_date").isin(days))
+        return latest(frame, key, columns + (["_month"] if "_month" in frame.columns else []))
 
     def compact(self, batch_id: int) -> None:
         """Rewrite the latest row per key of facts, daily and hourly rows as new bases."""
-        for name, key, cols, part in (("facts", ["order_id"], FACT_COLUMNS, "_day"),
+        for name, key, cols, part in (("facts", ["order_id"], FACT_COLUMNS, "_month"),
                                       ("daily", ["order_date"], DAILY_COLUMNS, None),
                                       ("hourly", ["window_start"], HOURLY_COLUMNS, None)):
             current = self._latest(name, key, cols)
             if current is not None:
-                write_batch(current.withColumn("_batch", F.lit(batch_id)), self._part(f"{name}_base"), batch_id,
+                out = current.withColumn("_batch", F.lit(batch_id))
+                write_batch(out.repartition(part) if part else out, self._part(f"{name}_base"), batch_id,
                             partition_by=part)
 
     def facts(self, days: list | None = None) -> DataFrame:
