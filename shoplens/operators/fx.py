@@ -35,3 +35,19 @@ def apply_defaults(observations: DataFrame, start_id: int, keep: tuple[str, ...]
 def valid_observations(extracted: DataFrame) -> DataFrame:
     return extracted.where("valid").select("payload_id", "received_at", "base_currency",
                                            "quote_currency", "rate", "fetched_at")
+
+
+# DuckDB statements of the new rows and of the table after the append, used by the tests.
+def _new_rows_sql() -> str:
+    from shoplens.sources.fx import fx_extract_sql
+    return f"""
+e AS ({fx_extract_sql()}),
+v AS (SELECT e.*, f.received_at FROM e JOIN fx_payloads f USING (payload_id) WHERE valid),
+new_rows AS (SELECT CAST((SELECT COALESCE(MAX(id), 0) FROM exchange_rates)
+                         + row_number() OVER (ORDER BY received_at, payload_id) AS BIGINT) AS id,
+                    base_currency, quote_currency, rate, fetched_at, '{FX_SOURCE_LABEL}' AS source FROM v)"""
+
+
+APPLY_DEFAULTS_SQL = f"WITH {_new_rows_sql()} SELECT * FROM new_rows"
+
+FX_APPEND_SQL = f"WITH {_new_rows_sql()} SELECT * FROM exchange_rates UNION ALL SELECT * FROM new_rows"

@@ -146,3 +146,75 @@ def load_audit(judged: DataFrame, target: DataFrame, grids: DataFrame) -> DataFr
                     F.coalesce("rows_loaded", zero).alias("rows_loaded"),
                     F.coalesce("new_keys", zero).alias("new_keys"),
                     (F.coalesce("rows_loaded", zero) - F.coalesce("new_keys", zero)).alias("updates")))
+
+
+# ---------------------------------------------------------------- DuckDB statements
+# Independent statements of the rules above over the landed payloads, used by the tests.
+
+def _sql_strip(x: str) -> str:
+    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _sql_bad_count(x: str) -> str:
+    s = _sql_strip(x)
+    return (f"({x} IS NOT NULL AND {x} <> '' AND (NOT regexp_full_match({s}, '[+-]?[0-9]+') "
+            f"OR TRY_CAST({s} AS INTEGER) IS NULL))")
+
+
+def _sql_reason() -> str:
+    amount = _sql_strip("amount_ngn")
+    rounded = f"round(TRY_CAST({amount} AS DECIMAL(38,18)), 2)"
+    digits = f"length(ltrim(regexp_extract({amount}, '^[+-]?([0-9]+)', 1), '0'))"
+    parts = [f"WHEN {f} IS NULL THEN '{f} is missing'" for f in REQUIRED_FIELDS]
+    parts += [f"WHEN length({f}) > {n} THEN '{f} is longer than {n} characters'" for f, n in MAX_TEXT]
+    parts += [
+        "WHEN NOT regexp_full_match(spend_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR TRY_CAST(spend_date AS DATE) IS NULL "
+        "THEN 'spend_date is not a real yyyy-MM-dd date'",
+        "WHEN amount_ngn = '' THEN 'amount_ngn is empty'",
+        f"WHEN NOT regexp_full_match({amount}, '[+-]?[0-9]+([.][0-9]+)?') THEN 'amount_ngn is not a plain decimal number'",
+        f"WHEN {digits} >= 11 OR {rounded} IS NULL OR TRY_CAST({rounded} AS DECIMAL(12,2)) IS NULL "
+        "THEN 'amount_ngn has 11 or more integer digits'",
+        f"WHEN {_sql_bad_count('clicks')} THEN 'clicks is not a whole number'",
+        f"WHEN {_sql_bad_count('conversions')} THEN 'conversions is not a whole number'",
+    ]
+    return "CASE " + " ".join(parts) + " END"
+
+
+def _sql_count(x: str) -> str:
+    return f"CASE WHEN {x} IS NULL OR {x} = '' THEN NULL ELSE TRY_CAST({_sql_strip(x)} AS INTEGER) END"
+
+
+def judged_sql_ctes() -> str:
+    from shoplens.sources.sheets import SHEET_RECORDS_CTE_SQL
+    amount = f"CAST(round(TRY_CAST({_sql_strip('amount_ngn')} AS DECIMAL(38,18)), 2) AS DECIMAL(12,2))"
+    return f"""{SHEET_RECORDS_CTE_SQL},
+judged AS (SELECT *, {_sql_reason()} AS reject_reason FROM records),
+valid AS (SELECT payload_id, row_pos, received_at, campaign_id, campaign_name, channel,
+                 CAST(spend_date AS DATE) AS spend_date, {amount} AS amount_ngn,
+                 {_sql_count('clicks')} AS clicks, {_sql_count('conversions')} AS conversions
+          FROM judged WHERE reject_reason IS NULL)"""
+
+
+SPEND_COERCE_SQL = f"""
+WITH {judged_sql_ctes()}
+SELECT payload_id, row_pos, campaign_id, campaign_name, channel, spend_date, amount_ngn, clicks, conversions
+FROM valid
+"""
+
+SPEND_QUARANTINE_SQL = f"""
+WITH {judged_sql_ctes()}
+SELECT payload_id, row_pos, reject_reason FROM judged WHERE reject_reason IS NOT NULL
+"""
+
+# The spend table after upserting every valid row, stamped with the latest arrival.
+SPEND_UPSERT_SQL = f"""
+WITH {judged_sql_ctes()},
+w AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY campaign_id, spend_date
+                                                       ORDER BY received_at DESC, payload_id DESC, row_pos DESC) = 1),
+now_ AS (SELECT MAX(received_at) AS now FROM sheet_payloads)
+SELECT m.* FROM marketing_spend m
+WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.campaign_id = m.campaign_id AND w.spend_date = m.spend_date)
+UNION ALL
+SELECT w.campaign_id, w.campaign_name, w.channel, w.spend_date, w.amount_ngn, w.clicks, w.conversions, now_.now
+FROM w, now_
+"""

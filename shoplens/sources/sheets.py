@@ -70,3 +70,27 @@ def grid_to_records(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records, rejected payloads) of a set of landed sheet payloads."""
     grids = parse_grids(payloads)
     return grid_records(grids), rejected_payloads(grids)
+
+
+def _sql_field(name: str) -> str:
+    pos = f"list_position(list_reverse(hdr), '{name}')"
+    idx = f"(len(hdr) - {pos} + 1)"
+    return f"CASE WHEN {pos} IS NOT NULL AND {idx} <= len(r) THEN r[{idx}] END AS {name}"
+
+
+# DuckDB statement of the records of the usable sheet payloads, used by the tests.
+SHEET_RECORDS_CTE_SQL = f"""
+p AS (SELECT payload_id, received_at,
+             CASE WHEN json_valid(payload) THEN TRY_CAST(json_extract(payload, '$.values') AS VARCHAR[][]) END AS v
+      FROM sheet_payloads),
+x AS (SELECT payload_id, received_at, v, v[1] AS hdr, unnest(generate_series(2, len(v))) AS i
+      FROM p WHERE v IS NOT NULL AND len(v) > 0),
+records AS (SELECT payload_id, received_at, CAST(i - 1 AS INTEGER) AS row_pos,
+                   {", ".join(_sql_field(f) for f in SPEND_FIELDS)}
+            FROM (SELECT *, v[i] AS r FROM x))
+"""
+
+GRID_TO_RECORDS_SQL = f"""
+WITH {SHEET_RECORDS_CTE_SQL}
+SELECT payload_id, row_pos, {", ".join(SPEND_FIELDS)} FROM records
+"""

@@ -253,11 +253,31 @@ def test_fx_ingest_resumes_without_double_append(spark, sf_small):
     assert got.where(F.col("id") > old_max).count() == once.count() - existing.count()
 
 
-@pytest.mark.parametrize("name", ["grid_to_records_report", "spend_upsert_report", "spend_load_audit_report",
-                                  "fx_extract_report", "apply_defaults_report"])
-def test_runnable_forms_have_contract_columns(spark, sf_small, name):
-    df = getattr(I, name)(spark, sf_small)
-    assert df.count() >= 0 and len(df.columns) >= 3
+SQL_CASES = [
+    (I.grid_to_records_report, "shoplens.sources.sheets", "GRID_TO_RECORDS_SQL"),
+    (I.spend_coerce_report, "shoplens.operators.spend", "SPEND_COERCE_SQL"),
+    (I.spend_quarantine_report, "shoplens.operators.spend", "SPEND_QUARANTINE_SQL"),
+    (I.spend_upsert_report, "shoplens.operators.spend", "SPEND_UPSERT_SQL"),
+    (I.marketing_sheet_ingest, "shoplens.operators.spend", "SPEND_UPSERT_SQL"),
+    (I.marketing_ingest_restart, "shoplens.operators.spend", "SPEND_UPSERT_SQL"),
+    (I.fx_extract_report, "shoplens.sources.fx", "FX_EXTRACT_SQL"),
+    (I.apply_defaults_report, "shoplens.operators.fx", "APPLY_DEFAULTS_SQL"),
+    (I.fx_rate_ingest, "shoplens.operators.fx", "FX_APPEND_SQL"),
+    (I.fx_ingest_restart, "shoplens.operators.fx", "FX_APPEND_SQL"),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("run,module,constant", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_ingestion_matches_duckdb(spark, run, module, constant, folder):
+    import importlib
+    import os
+    from conftest import assert_same_rows, duck_views
+    location = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(location):
+        pytest.skip("no such table folder")
+    sql = getattr(importlib.import_module(module), constant)
+    assert_same_rows(run(spark, location), duck_views(location), sql)
 
 
 def test_table_defaults_fill_only_omitted_columns(spark):
