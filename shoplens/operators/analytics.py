@@ -314,19 +314,26 @@ def as_of_rates(facts: DataFrame, intervals: DataFrame) -> DataFrame:
     first_day = F.to_date("valid_from")
     days = intervals.where(F.col("valid_to").isNotNull()).select(
         "*", F.explode(F.sequence(first_day, F.to_date("valid_to"))).alias("_day"))
-    open_ended = intervals.where(F.col("valid_to").isNull())
-    lookup = days
     keyed = facts.withColumn("_day", F.to_date("order_date"))
-    matched = (keyed.join(lookup, (keyed["_day"] == lookup["_day"])
-                          & (keyed["order_date"] >= lookup["valid_from"])
-                          & (keyed["order_date"] < lookup["valid_to"]), "left")
-               .select(keyed["*"], lookup["fetched_at"].alias("_f1"), lookup["rate"].alias("_r1")))
-    last = open_ended.select(F.col("valid_from").alias("_open_from"), F.col("fetched_at").alias("_f2"),
-                             F.col("rate").alias("_r2"))
-    with_last = matched.join(F.broadcast(last), matched["order_date"] >= last["_open_from"], "left")
-    return with_last.select(
+    matched = (keyed.join(days, (keyed["_day"] == days["_day"])
+                          & (keyed["order_date"] >= days["valid_from"])
+                          & (keyed["order_date"] < days["valid_to"]), "left")
+               .select(keyed["*"], days["fetched_at"].alias("_f1"), days["rate"].alias("_r1")))
+    # The open-ended interval (the latest rate) is one row: its three values are read as
+    # scalars, so orders after it need no join at all.
+    # Times travel as epoch microseconds so no time zone is applied on the way.
+    last = intervals.where(F.col("valid_to").isNull()).select(
+        F.unix_micros(F.col("valid_from").cast("timestamp")).alias("start"),
+        F.unix_micros("fetched_at").alias("fetched"), "rate").first()
+    if last is None:
+        f2, r2 = F.lit(None).cast("timestamp"), F.lit(None).cast("decimal(14,6)")
+    else:
+        after = F.col("order_date") >= F.timestamp_micros(F.lit(last["start"])).cast("timestamp_ntz")
+        f2 = F.when(after, F.timestamp_micros(F.lit(last["fetched"])))
+        r2 = F.when(after, F.lit(last["rate"]).cast("decimal(14,6)"))
+    return matched.select(
         *[c for c in keyed.columns if c != "_day"],
-        F.coalesce("_f1", "_f2").alias("rate_fetched_at"), F.coalesce("_r1", "_r2").alias("usd_rate"))
+        F.coalesce("_f1", f2).alias("rate_fetched_at"), F.coalesce("_r1", r2).alias("usd_rate"))
 
 
 def orders_in_usd(facts: DataFrame, rates: DataFrame) -> DataFrame:
