@@ -298,3 +298,45 @@ FROM customers
 WHERE email IS NOT NULL AND lower(trim(email)) <> ''
 GROUP BY 1 HAVING COUNT(*) >= 2
 """
+
+
+def _sql_rule_rows(tables: tuple[str, ...]) -> list[str]:
+    rows = []
+    for t in tables:
+        conds = ([(f"not_null:{t}.{c}", f"{c} IS NULL") for c in REQUIRED.get(t, ())]
+                 + [(f"accepted_values:{t}.{c}", f"{c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in vs)})")
+                    for tt, c, vs in ACCEPTED_VALUES if tt == t]
+                 + [(f"range:{t}.{c}", f"{c} IS NOT NULL AND NOT ({cond})") for tt, c, cond in RANGE_RULES if tt == t]
+                 + [(f"length:{t}.{c}", f"length({c}) > {n}") for c, n in MAX_LENGTHS.get(t, ())])
+        rows += [f"SELECT '{rid}' AS rule_id, '{t}' AS table_name, COUNT(*) FILTER (WHERE {cond}) AS failures FROM {t}"
+                 for rid, cond in conds]
+    for t, cols in UNIQUE_KEYS:
+        if t in tables:
+            nonnull = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+            rows.append(f"SELECT 'unique:{t}.{','.join(cols)}', '{t}', COALESCE(SUM(n - 1), 0) FROM "
+                        f"(SELECT COUNT(*) AS n FROM {t} WHERE {nonnull} GROUP BY {', '.join(cols)} HAVING COUNT(*) > 1)")
+    for child, col, parent, key in FOREIGN_KEYS:
+        if child in tables and parent in tables:
+            rows.append(f"SELECT 'foreign_key:{child}.{col}', '{child}', COUNT(*) FROM {child} WHERE {col} IS NOT NULL "
+                        f"AND {col} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)")
+    return rows
+
+
+def table_rules_sql(tables: tuple[str, ...] = TABLE_RULE_TABLES) -> str:
+    """DuckDB statement of every table rule's failure count over ``tables``."""
+    return "\nUNION ALL\n".join(_sql_rule_rows(tables))
+
+
+# DuckDB statement of the quality report, used by the tests: table rules plus the four
+# model tests on the distinct order lines and the per-order totals.
+QUALITY_REPORT_SQL = f"""
+WITH r AS ({table_rules_sql()}
+UNION ALL SELECT 'not_null:items_enriched.order_item_id', 'items_enriched',
+                 COUNT(*) FILTER (WHERE order_item_id IS NULL) FROM (SELECT DISTINCT * FROM order_items)
+UNION ALL SELECT 'unique:items_enriched.order_item_id', 'items_enriched', COALESCE(SUM(n - 1), 0)
+          FROM (SELECT COUNT(*) AS n FROM (SELECT DISTINCT * FROM order_items) WHERE order_item_id IS NOT NULL
+                GROUP BY order_item_id HAVING COUNT(*) > 1)
+UNION ALL SELECT 'not_null:order_totals.order_id', 'order_totals', 0
+UNION ALL SELECT 'unique:order_totals.order_id', 'order_totals', 0)
+SELECT rule_id, table_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM r
+"""

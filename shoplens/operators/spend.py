@@ -218,3 +218,25 @@ UNION ALL
 SELECT w.campaign_id, w.campaign_name, w.channel, w.spend_date, w.amount_ngn, w.clicks, w.conversions, now_.now
 FROM w, now_
 """
+
+# DuckDB statement of the per-payload load audit, used by the tests.
+SPEND_LOAD_AUDIT_SQL = f"""
+WITH {judged_sql_ctes()},
+first_rows AS (SELECT campaign_id, spend_date, arg_min(payload_id, (received_at, payload_id, row_pos)) AS pid
+               FROM valid GROUP BY campaign_id, spend_date),
+new_keys AS (SELECT pid AS payload_id, COUNT(*) AS n FROM first_rows f
+             WHERE NOT EXISTS (SELECT 1 FROM marketing_spend m
+                               WHERE m.campaign_id = f.campaign_id AND m.spend_date = f.spend_date)
+             GROUP BY pid),
+counts AS (SELECT payload_id, COUNT(*) AS rows_read,
+                  COUNT(*) FILTER (WHERE reject_reason IS NOT NULL) AS rows_rejected,
+                  COUNT(*) FILTER (WHERE reject_reason IS NULL) AS rows_loaded
+           FROM judged GROUP BY payload_id)
+SELECT p.payload_id, (p.v IS NOT NULL AND len(p.v) > 0) AS payload_ok,
+       CAST(COALESCE(c.rows_read, 0) AS BIGINT) AS rows_read,
+       CAST(COALESCE(c.rows_rejected, 0) AS BIGINT) AS rows_rejected,
+       CAST(COALESCE(c.rows_loaded, 0) AS BIGINT) AS rows_loaded,
+       CAST(COALESCE(n.n, 0) AS BIGINT) AS new_keys,
+       CAST(COALESCE(c.rows_loaded, 0) - COALESCE(n.n, 0) AS BIGINT) AS updates
+FROM p LEFT JOIN counts c ON p.payload_id = c.payload_id LEFT JOIN new_keys n ON p.payload_id = n.payload_id
+"""

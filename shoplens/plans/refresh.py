@@ -193,3 +193,38 @@ SELECT customer_id, NULLIF(full_name, '') AS full_name, NULLIF(email, '') AS ema
        NULLIF(city, '') AS city, NULLIF(state, '') AS state, signup_date
 FROM customers
 """
+
+
+def replace_outcome_sql(count_column: str = "row_count", sources: str = "") -> str:
+    """DuckDB statement of the replacement outcome of the five shop tables; ``sources``
+    may redefine the tables as CTEs (for example, as read back from CSV)."""
+    from shoplens.operators.quality import table_rules_sql
+    counts = " UNION ALL ".join(f"SELECT '{t}' AS table_name, COUNT(*) AS n FROM {t}" for t in REPLACE_ORDER)
+    prefix = f"{sources}," if sources else ""
+    return f"""
+WITH {prefix}
+rules AS ({table_rules_sql(REPLACE_ORDER)}),
+v AS (SELECT table_name, SUM(failures) AS violations FROM rules GROUP BY table_name),
+c AS ({counts})
+SELECT c.table_name, CAST(c.n AS BIGINT) AS {count_column}, CAST(COALESCE(v.violations, 0) AS BIGINT) AS violations,
+       (SELECT SUM(violations) FROM v) = 0 AS replaced
+FROM c LEFT JOIN v ON c.table_name = v.table_name
+"""
+
+
+FULL_REFRESH_SQL = replace_outcome_sql()
+
+
+def _mart_counts_sql() -> str:
+    from shoplens.operators import marts as mart_sql
+    statements = {"order_facts": mart_sql.ORDER_FACTS_SQL, "customer_360": mart_sql.CUSTOMER_360_SQL,
+                  "product_performance": mart_sql.PRODUCT_PERFORMANCE_SQL,
+                  "daily_revenue": mart_sql.DAILY_REVENUE_SQL, "monthly_growth": mart_sql.MONTHLY_GROWTH_SQL,
+                  "rfm_segments": mart_sql.RFM_SEGMENTS_SQL,
+                  "marketing_performance": mart_sql.MARKETING_PERFORMANCE_SQL}
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS mart_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql})"
+                                for name, sql in statements.items())
+
+
+# DuckDB statement of the published mart sizes, used by the tests.
+PUBLISHED_MART_COUNTS_SQL = _mart_counts_sql()

@@ -264,6 +264,7 @@ SQL_CASES = [
     (I.apply_defaults_report, "shoplens.operators.fx", "APPLY_DEFAULTS_SQL"),
     (I.fx_rate_ingest, "shoplens.operators.fx", "FX_APPEND_SQL"),
     (I.fx_ingest_restart, "shoplens.operators.fx", "FX_APPEND_SQL"),
+    (I.spend_load_audit_report, "shoplens.operators.spend", "SPEND_LOAD_AUDIT_SQL"),
 ]
 
 

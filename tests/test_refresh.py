@@ -113,3 +113,10 @@ def test_publish_replaces_and_daily_refresh_counts(spark, sf_small):
     daily, tests = R.daily_refresh(spark, raw, scratch() + "/daily", "2027-01-01")
     assert {r["mart_name"]: r["row_count"] for r in daily.collect()} == counts
     assert tests.where(~F.col("passed")).count() == 0 and tests.count() == 4
+
+
+@pytest.mark.parametrize("run,sql", [(R.full_refresh, R.FULL_REFRESH_SQL), (R.publish_marts, R.PUBLISHED_MART_COUNTS_SQL),
+                                     (R.daily_mart_refresh, R.PUBLISHED_MART_COUNTS_SQL)],
+                         ids=["full_refresh", "publish_marts", "daily_mart_refresh"])
+def test_refresh_jobs_match_duckdb(spark, sf_small, run, sql):
+    assert_same_rows(run(spark, sf_small), duck_views(sf_small), sql)

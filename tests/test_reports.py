@@ -25,6 +25,7 @@ CASES = [
     (Q.duplicate_customer_emails, QO.DUPLICATE_CUSTOMER_EMAILS_SQL),
     (Q.payment_reconciliation, Q.PAYMENT_RECONCILIATION_SQL),
     (Q.revenue_consistency, Q.REVENUE_CONSISTENCY_SQL),
+    (Q.quality_report, QO.QUALITY_REPORT_SQL),
     (A.channel_performance, AO.CHANNEL_PERFORMANCE_SQL),
     (A.rfm_segment_summary, AO.RFM_SEGMENT_SUMMARY_SQL),
     (A.top_products_per_category, AO.TOP_PRODUCTS_PER_CATEGORY_SQL),
