@@ -26,25 +26,19 @@ def stage_orders(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", "customer_id", "order_date", "status")
 
 
-def stage_order_items(order_items: DataFrame, partition_by_order: bool = True) -> DataFrame:
+def stage_order_items(order_items: DataFrame) -> DataFrame:
     """Distinct order lines.
 
-    Repeated deliveries share every column, including order_id, so hash-partitioning on
-    order_id groups copies together: the distinct and every later aggregate or join by
-    order_id then reuse that one shuffle instead of shuffling on all five columns first.
-    """
-    lines = order_items.select(*ORDER_ITEM_COLUMNS)
-    if partition_by_order:
-        lines = lines.repartition("order_id")
-    return lines.distinct()
-
-
-def stage_payments(payments: DataFrame, partition_by_order: bool = True) -> DataFrame:
-    """Distinct payment rows, several per order allowed."""
-    rows = payments.select(*PAYMENT_COLUMNS)
-    if partition_by_order:
-        rows = rows.repartition("order_id")
-    return rows.distinct()
+    ``distinct`` removes copies map-side before its shuffle (a line delivered many times
+    costs one row per task) and spreads the lines of one order over all tasks by hashing
+    every column, so neither a hot order nor a hot copy lands whole in one task. Later
+    per-order and per-product aggregates pre-aggregate before their own shuffles."""
+    return order_items.select(*ORDER_ITEM_COLUMNS).distinct()
+
+
+def stage_payments(payments: DataFrame) -> DataFrame:
+    """Distinct payment rows, several per order allowed (copies removed map-side)."""
+    return payments.select(*PAYMENT_COLUMNS).distinct()
 
 
 def stage_marketing_spend(spend: DataFrame) -> DataFrame:

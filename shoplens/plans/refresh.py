@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import marts as M
 from shoplens.operators import quality as Q
 from shoplens.operators.staging import (stage_customers, stage_exchange_rates, stage_marketing_spend,
-                                        stage_order_items, stage_orders, stage_payments, stage_products)
+                                        stage_orders, stage_payments, stage_products)
 from shoplens.sources import store
 from shoplens.sources.csv import read_csv, write_csv
 from shoplens.sources.schemas import SHOP_TABLES
@@ -93,8 +93,10 @@ def build_marts(raw: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
 def publish(spark: SparkSession, marts: dict[str, DataFrame], root: str, views: bool = True) -> DataFrame:
     """Publish the marts as one new release and register each under its name.
 
-    The order facts are written first and the other marts that derive from them are
-    rebuilt from the written copy, so the facts are computed once per release."""
+    All marts are written into the next version folder and switched to with one commit
+    marker, so readers see the previous release or the new one, never a mix. Publishing
+    again writes another version: it replaces, never appends. Returns each mart's row
+    count as read back from the published copy."""
     table = store.VersionedTable(spark, root)
     current = table.current_version()
     version = 1 if current is None else current + 1
@@ -121,7 +123,9 @@ def daily_refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str, as_
     snapshot, or nothing when a test fails. Returns (published counts, test results).
 
     Every mart is built from the same DataFrames, whose file listings are fixed when they
-    are created, so all marts see one snapshot of the raw tables."""
+    are created, so all marts see one snapshot of the raw tables. The order facts are
+    written once and the four marts derived from them read the written copy, so the
+    facts are computed once per run."""
     staged = {
         "customers": stage_customers(raw["customers"]), "products": stage_products(raw["products"]),
         "shop_orders": stage_orders(raw["shop_orders"]), "order_items": raw["order_items"],

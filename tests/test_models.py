@@ -9,7 +9,6 @@ import math
 from collections import Counter, defaultdict
 from decimal import Decimal as D
 
-import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F

@@ -54,9 +54,15 @@ def test_plan_has_no_python_or_keyless_pairing(spark, sf_small, run):
     assert not [op for op in FORBIDDEN if op in plan], plan
 
 
-def test_lines_shuffle_once_for_order_and_product_aggregates(spark, sf_small):
-    plan = physical_plan(marts.product_performance(spark, sf_small))
-    assert plan.count("Exchange hashpartitioning") <= 2
+def test_line_aggregates_pre_aggregate_before_every_shuffle(spark, sf_small):
+    """Each exchange over order lines sits directly on a partial aggregate, so copies and
+    hot keys are reduced map-side before they are shuffled."""
+    for run in (marts.order_totals, marts.product_performance):
+        lines = [ln.strip(" :+-") for ln in physical_plan(run(spark, sf_small)).splitlines()]
+        exchanges = [i for i, ln in enumerate(lines) if ln.startswith("Exchange hashpartitioning")]
+        assert exchanges
+        for i in exchanges:
+            assert lines[i + 1].startswith("HashAggregate"), "\n".join(lines)
 
 
 def test_revenue_agrees_across_models(spark, sf_small):
