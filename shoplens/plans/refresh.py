@@ -118,14 +118,30 @@ def model_tests(raw: dict[str, DataFrame]) -> DataFrame:
     return Q.with_passed(Q.model_test_counts(M.items_enriched(items, raw["products"]), M.order_totals(items)))
 
 
+def marts_from_snapshot(spark: SparkSession, staged: dict[str, DataFrame], root: str, as_of) -> dict[str, DataFrame]:
+    """The seven marts, with the order facts written once under ``root`` and the four
+    marts derived from them reading that copy, so the facts are computed once per run."""
+    marts = build_marts(staged, as_of)
+    version = store.VersionedTable(spark, root).current_version() or 0
+    facts_path = f"{root.rstrip('/')}/_facts_snapshot/{version + 1:06d}"
+    marts["order_facts"].write.mode("overwrite").parquet(facts_path)
+    facts = spark.read.parquet(facts_path)
+    marts.update({
+        "order_facts": facts,
+        "customer_360": M.customer_360(stage_customers(staged["customers"]), facts),
+        "daily_revenue": M.daily_revenue(facts),
+        "monthly_growth": M.monthly_growth(facts),
+        "rfm_segments": M.rfm_segments(facts, as_of),
+    })
+    return marts
+
+
 def daily_refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str, as_of) -> tuple[DataFrame, DataFrame]:
     """Stage the raw tables, run the model tests, and publish the seven marts from one
     snapshot, or nothing when a test fails. Returns (published counts, test results).
 
     Every mart is built from the same DataFrames, whose file listings are fixed when they
-    are created, so all marts see one snapshot of the raw tables. The order facts are
-    written once and the four marts derived from them read the written copy, so the
-    facts are computed once per run."""
+    are created, so all marts see one snapshot of the raw tables."""
     staged = {
         "customers": stage_customers(raw["customers"]), "products": stage_products(raw["products"]),
         "shop_orders": stage_orders(raw["shop_orders"]), "order_items": raw["order_items"],
@@ -137,18 +153,7 @@ def daily_refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str, as_
     if failed:
         empty = spark.createDataFrame([], "mart_name string, row_count bigint")
         return empty, tests
-    marts = build_marts(staged, as_of)
-    facts_path = f"{root.rstrip('/')}/_facts_snapshot/{store.VersionedTable(spark, root).current_version() or 0}"
-    marts["order_facts"].write.mode("overwrite").parquet(facts_path)
-    facts = spark.read.parquet(facts_path)
-    marts.update({
-        "order_facts": facts,
-        "customer_360": M.customer_360(staged["customers"], facts),
-        "daily_revenue": M.daily_revenue(facts),
-        "monthly_growth": M.monthly_growth(facts),
-        "rfm_segments": M.rfm_segments(facts, as_of),
-    })
-    return publish(spark, marts, root), tests
+    return publish(spark, marts_from_snapshot(spark, staged, root, as_of), root), tests
 
 
 def stage_all(spark: SparkSession, location: str) -> dict[str, DataFrame]:
@@ -183,7 +188,8 @@ def csv_export(spark: SparkSession, location: str, table: str = "customers") ->
 
 
 def publish_marts(spark: SparkSession, location: str, as_of: str = "2027-01-01") -> DataFrame:
-    return publish(spark, build_marts(stage_all(spark, location), as_of), _run_folder(spark, "publish_marts"))
+    root = _run_folder(spark, "publish_marts")
+    return publish(spark, marts_from_snapshot(spark, stage_all(spark, location), root, as_of), root)
 
 
 def daily_mart_refresh(spark: SparkSession, location: str, as_of: str = "2027-01-01") -> DataFrame:
