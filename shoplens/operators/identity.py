@@ -53,3 +53,19 @@ def identity_components(customers: DataFrame) -> DataFrame:
     sizes = comps.groupBy("component_id").agg(F.count("*").alias("component_size"))
     return (comps.join(sizes, "component_id").where(F.col("component_size") >= 2)
             .select("customer_id", "component_id", "component_size"))
+
+
+# DuckDB statement of the components by recursive reachability, used by the tests.
+CUSTOMER_IDENTITY_COMPONENTS_SQL = """
+WITH RECURSIVE keys AS (
+  SELECT customer_id, 'e:' || lower(trim(email)) AS group_key FROM customers
+  WHERE email IS NOT NULL AND lower(trim(email)) <> ''
+  UNION
+  SELECT customer_id, 'n:' || lower(regexp_replace(trim(full_name), '\\s+', ' ', 'g')) || '|' || CAST(signup_date AS VARCHAR)
+  FROM customers WHERE full_name IS NOT NULL AND signup_date IS NOT NULL),
+edges AS (SELECT a.customer_id AS src, b.customer_id AS dst FROM keys a JOIN keys b ON a.group_key = b.group_key),
+reach(src, dst) AS (SELECT src, dst FROM edges
+                    UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src)
+SELECT src AS customer_id, MIN(dst) AS component_id, CAST(COUNT(DISTINCT dst) AS BIGINT) AS component_size
+FROM reach GROUP BY src HAVING COUNT(DISTINCT dst) >= 2
+"""

@@ -121,6 +121,12 @@ def test_identity_components_on_real_customers(spark, sf_small):
     assert got == expected
 
 
+def test_identity_components_match_duckdb(spark, sf_medium):
+    from conftest import assert_same_rows
+    assert_same_rows(P.customer_identity_components(spark, sf_medium), duck_views(sf_medium),
+                     ID.CUSTOMER_IDENTITY_COMPONENTS_SQL)
+
+
 def test_quantiles_within_rank_error(spark, sf_small):
     facts = P._facts(spark, sf_small)
     values = defaultdict(list)
