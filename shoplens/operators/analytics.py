@@ -593,3 +593,46 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(COUNT(*) AS
        CAST(COUNT(*) FILTER (WHERE usd_rate IS NULL) AS BIGINT) AS orders_without_rate
 FROM u GROUP BY 1
 """
+
+
+def refunds_monthly(payments: DataFrame) -> DataFrame:
+    """Refund rows per month of the refund, split into full and partial refunds.
+
+    A refund is full when it equals what the order had successfully paid. Successful sums
+    are one row per order after a grouped sum, so the join never fans out."""
+    paid = (payments.where(F.col("status") == "successful").groupBy("order_id")
+            .agg(money_sum("amount").alias("_paid")))
+    refunds = payments.where(F.col("status") == "refunded").join(paid, "order_id", "left")
+    return (refunds.groupBy(month_start("paid_at").alias("month"))
+            .agg(F.count("*").alias("refunds"), money_sum("amount").alias("refunded_ngn"),
+                 F.count_distinct("order_id").alias("refunded_orders"),
+                 F.count_if(F.col("amount") == F.col("_paid")).alias("full_refunds"),
+                 F.count_if(F.col("_paid").isNull() | (F.col("amount") != F.col("_paid"))).alias("other_refunds")))
+
+
+def campaign_skipped_days(spend: DataFrame) -> DataFrame:
+    """Per campaign, the calendar days between its first and last spend date with no row."""
+    return (spend.groupBy("campaign_id")
+            .agg(F.min("spend_date").alias("first_date"), F.max("spend_date").alias("last_date"),
+                 F.count_distinct("spend_date").alias("days_with_spend"))
+            .withColumn("skipped_days", (F.datediff("last_date", "first_date") + 1 - F.col("days_with_spend"))
+                        .cast("bigint")))
+
+
+REFUNDS_MONTHLY_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payments),
+paid AS (SELECT order_id, SUM(amount) AS paid FROM p WHERE status = 'successful' GROUP BY order_id),
+r AS (SELECT p.*, paid.paid FROM p LEFT JOIN paid ON p.order_id = paid.order_id WHERE p.status = 'refunded')
+SELECT CAST(date_trunc('month', paid_at) AS DATE) AS month, CAST(COUNT(*) AS BIGINT) AS refunds,
+       CAST(SUM(amount) AS DECIMAL(20,2)) AS refunded_ngn, CAST(COUNT(DISTINCT order_id) AS BIGINT) AS refunded_orders,
+       CAST(COUNT(*) FILTER (WHERE amount = paid) AS BIGINT) AS full_refunds,
+       CAST(COUNT(*) FILTER (WHERE paid IS NULL OR amount <> paid) AS BIGINT) AS other_refunds
+FROM r GROUP BY 1
+"""
+
+CAMPAIGN_SKIPPED_DAYS_SQL = """
+SELECT campaign_id, MIN(spend_date) AS first_date, MAX(spend_date) AS last_date,
+       CAST(COUNT(DISTINCT spend_date) AS BIGINT) AS days_with_spend,
+       CAST(MAX(spend_date) - MIN(spend_date) + 1 - COUNT(DISTINCT spend_date) AS BIGINT) AS skipped_days
+FROM marketing_spend GROUP BY campaign_id
+"""

@@ -105,3 +105,11 @@ def orders_before_signup(spark: SparkSession, location: str) -> DataFrame:
 
 def monthly_revenue_usd(spark: SparkSession, location: str) -> DataFrame:
     return A.monthly_revenue_usd(orders_in_usd(spark, location))
+
+
+def refunds_monthly(spark: SparkSession, location: str) -> DataFrame:
+    return A.refunds_monthly(stage_payments(read_source(spark, location, "payments")))
+
+
+def campaign_skipped_days(spark: SparkSession, location: str) -> DataFrame:
+    return A.campaign_skipped_days(read_source(spark, location, "marketing_spend"))

@@ -47,6 +47,8 @@ CASES = [
     (A.orders_in_usd, AO.ORDERS_IN_USD_SQL),
     (A.orders_before_signup, AO.ORDERS_BEFORE_SIGNUP_SQL),
     (A.monthly_revenue_usd, AO.MONTHLY_REVENUE_USD_SQL),
+    (A.refunds_monthly, AO.REFUNDS_MONTHLY_SQL),
+    (A.campaign_skipped_days, AO.CAMPAIGN_SKIPPED_DAYS_SQL),
 ]
 
 

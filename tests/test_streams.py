@@ -45,13 +45,18 @@ def test_spend_stream_equals_batch_ingest_whatever_the_arrival_order(spark, sf_s
     payloads = read_source(spark, sf_small, "sheet_payloads")
     split_into_files(payloads, src, "sheet_payloads", 3, 5)
     initial = read_source(spark, sf_small, "marketing_spend")
-    job = run_spend_stream(spark, src, scratch(), initial, max_files_per_trigger=1)
+    job_root = scratch()
+    job = run_spend_stream(spark, src, job_root, initial, max_files_per_trigger=1)
     batch = I.marketing_sheet_ingest(spark, sf_small)
     cols = ["campaign_id", "spend_date", "campaign_name", "channel", "amount_ngn", "clicks", "conversions"]
     got, expected = job.result().select(cols), batch.select(cols)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     untouched = job.result().join(initial, ["campaign_id", "spend_date", "loaded_at"], "left_semi")
     assert untouched.count() > 0
+    # a restart on the same checkpoint with no new files changes nothing
+    again = run_spend_stream(spark, src, job_root, initial, max_files_per_trigger=1)
+    assert again.result().exceptAll(job.result()).count() == 0
+    assert again.result().count() == job.result().count()
 
 
 def test_fx_stream_equals_batch_ingest(spark, sf_small):
