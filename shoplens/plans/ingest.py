@@ -217,20 +217,24 @@ def latest_arrival(payloads: DataFrame) -> dt.datetime:
 
 
 def grid_to_records_report(spark: SparkSession, location: str) -> DataFrame:
+    """Records of every usable sheet payload, fields bound to the header by position."""
     grids = parse_grids(_payloads(spark, location, "sheet_payloads"))
     return grid_records(grids)
 
 
 def rejected_sheet_payloads(spark: SparkSession, location: str) -> DataFrame:
+    """Sheet payloads rejected as a whole, with the reason."""
     return rejected_payloads(parse_grids(_payloads(spark, location, "sheet_payloads")))
 
 
 def spend_coerce_report(spark: SparkSession, location: str) -> DataFrame:
+    """Typed spend rows of the valid sheet records."""
     _, judged, _ = judged_records(_payloads(spark, location, "sheet_payloads"))
     return spend_ops.coerced(judged)
 
 
 def spend_quarantine_report(spark: SparkSession, location: str) -> DataFrame:
+    """Sheet records that cannot become spend rows, with the first failed rule."""
     _, judged, _ = judged_records(_payloads(spark, location, "sheet_payloads"))
     return spend_ops.quarantined(judged)
 
@@ -246,16 +250,19 @@ def spend_upsert_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def spend_load_audit_report(spark: SparkSession, location: str) -> DataFrame:
+    """Per sheet payload: rows read, rejected, loaded, new keys and updates."""
     from shoplens.sources.tables import read_source
     grids, judged, _ = judged_records(_payloads(spark, location, "sheet_payloads"))
     return spend_ops.load_audit(judged, read_source(spark, location, "marketing_spend"), grids)
 
 
 def fx_extract_report(spark: SparkSession, location: str) -> DataFrame:
+    """Each FX payload judged: the naira rate, the provider's time, or why it is rejected."""
     return extract_rates(_payloads(spark, location, "fx_payloads")).drop("received_at")
 
 
 def apply_defaults_report(spark: SparkSession, location: str) -> DataFrame:
+    """New exchange-rate rows with serial ids above the stored maximum and the source label."""
     from shoplens.sources.tables import read_source
     extracted = extract_rates(_payloads(spark, location, "fx_payloads"))
     start = fx_ops.next_id(read_source(spark, location, "exchange_rates"))
@@ -306,6 +313,7 @@ def fx_append_report(spark: SparkSession, location: str) -> DataFrame:
 
 def fx_ingest_restart(spark: SparkSession, location: str, period: str = "quarter",
                       batches_per_run: int = 3) -> DataFrame:
+    """FX ingestion in quarterly batches, stopped and restarted until done; appends each payload once."""
     from shoplens.sources.tables import read_source
     payloads = _payloads(spark, location, "fx_payloads")
     root = _run_folder(spark, "fx_ingest_restart")

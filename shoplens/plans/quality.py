@@ -21,26 +21,32 @@ def raw_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark: SparkSession, location: str) -> DataFrame:
+    """NULLs in required columns, one row per stored row and column."""
     return q.not_null_violations(raw_tables(spark, location))
 
 
 def check_unique(spark: SparkSession, location: str) -> DataFrame:
+    """Repeated values of declared keys with their number of occurrences."""
     return q.unique_violations(raw_tables(spark, location))
 
 
 def check_foreign_key(spark: SparkSession, location: str) -> DataFrame:
+    """Child rows whose reference has no parent, across the four relationships."""
     return q.foreign_key_violations(raw_tables(spark, location))
 
 
 def check_accepted_values(spark: SparkSession, location: str) -> DataFrame:
+    """Order statuses, payment methods and payment statuses outside their sets."""
     return q.accepted_values_violations(raw_tables(spark, location))
 
 
 def check_range(spark: SparkSession, location: str) -> DataFrame:
+    """Negative prices, stock, unit prices and amounts, and non-positive quantities."""
     return q.range_violations(raw_tables(spark, location))
 
 
 def check_type_bounds(spark: SparkSession, location: str) -> DataFrame:
+    """Strings longer than their declared length and numbers that overflow."""
     return q.type_bound_violations(raw_tables(spark, location))
 
 
@@ -54,10 +60,12 @@ def report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, location: str) -> DataFrame:
+    """Failure count of every table rule and the four model tests, zeros included."""
     return report(raw_tables(spark, location))
 
 
 def duplicate_customer_emails(spark: SparkSession, location: str) -> DataFrame:
+    """Customers sharing an e-mail once case and surrounding spaces are ignored."""
     return q.duplicate_emails(read_source(spark, location, "customers"))
 
 

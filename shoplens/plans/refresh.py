@@ -188,11 +188,13 @@ def csv_export(spark: SparkSession, location: str, table: str = "customers") ->
 
 
 def publish_marts(spark: SparkSession, location: str, as_of: str = "2027-01-01") -> DataFrame:
+    """Publish the seven marts as one release; one row per mart with its published row count."""
     root = _run_folder(spark, "publish_marts")
     return publish(spark, marts_from_snapshot(spark, stage_all(spark, location), root, as_of), root)
 
 
 def daily_mart_refresh(spark: SparkSession, location: str, as_of: str = "2027-01-01") -> DataFrame:
+    """The daily run: stage, test, and publish the seven marts from one snapshot."""
     counts, _ = daily_refresh(spark, stage_all(spark, location), _run_folder(spark, "daily_mart_refresh"), as_of)
     return counts
 

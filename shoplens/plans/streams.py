@@ -13,22 +13,27 @@ from shoplens.streaming.spend_stream import run_spend_stream
 
 
 def marketing_spend_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Stream the sheet payloads into the spend table; returns the final table."""
     work = new_run_folder(spark, "marketing_spend_stream")
     return run_spend_stream(spark, location, work, read_source(spark, location, "marketing_spend")).result()
 
 
 def fx_rate_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Stream the FX payloads into the rate table; returns the final table."""
     work = new_run_folder(spark, "fx_rate_stream")
     return run_fx_stream(spark, location, work, read_source(spark, location, "exchange_rates")).result()
 
 
 def order_facts_incremental(spark: SparkSession, location: str) -> DataFrame:
+    """Stream orders and lines into incrementally maintained order facts."""
     return run_orders_stream(spark, location, new_run_folder(spark, "order_facts_incremental")).facts()
 
 
 def daily_revenue_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Stream orders and lines into daily revenue that late rows keep up to date."""
     return run_orders_stream(spark, location, new_run_folder(spark, "daily_revenue_stream")).daily()
 
 
 def hourly_orders_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Stream orders and lines into per-hour orders, value and buyers."""
     return run_orders_stream(spark, location, new_run_folder(spark, "hourly_orders_stream")).hourly()
