@@ -122,20 +122,22 @@ def price_capture_drift(lines: DataFrame, products: DataFrame) -> DataFrame:
 def repeat_purchase_intervals(orders: DataFrame) -> DataFrame:
     """Gaps between consecutive orders of each customer, summarised per customer.
 
-    Orders are sorted inside (customer, day) partitions, and only the first and last
-    order of each (customer, day) take part in a second, per-customer window whose size
-    is bounded by the number of days. A customer with a third of all orders therefore
-    never lands in one task. The mean gap telescopes to (last - first) / gaps.
+    Orders are sorted inside (customer, clock hour) partitions, and only the first and
+    last order of each (customer, hour) take part in a second, per-customer window whose
+    size is bounded by the hours in the data (under 9,000 a year). A customer with a
+    third of all orders therefore never lands in one task. The mean gap telescopes to
+    (last - first) / gaps.
     """
-    o = orders.select("customer_id", "order_id", "order_date", F.to_date("order_date").alias("_day"))
-    in_day = Window.partitionBy("customer_id", "_day").orderBy("order_date", "order_id")
-    day_gaps = (o.withColumn("_gap", F.timestamp_diff("SECOND", F.lag("order_date").over(in_day),
-                                                      F.col("order_date")))
-                .groupBy("customer_id", "_day")
-                .agg(F.count("*").alias("_n"), F.min("_gap").alias("_min"), F.max("_gap").alias("_max"),
-                     F.min("order_date").alias("_first"), F.max("order_date").alias("_last")))
-    across = Window.partitionBy("customer_id").orderBy("_day")
-    cross = day_gaps.withColumn(
+    o = orders.select("customer_id", "order_id", "order_date",
+                      F.date_trunc("hour", "order_date").alias("_bucket"))
+    in_bucket = Window.partitionBy("customer_id", "_bucket").orderBy("order_date", "order_id")
+    bucket_gaps = (o.withColumn("_gap", F.timestamp_diff("SECOND", F.lag("order_date").over(in_bucket),
+                                                         F.col("order_date")))
+                   .groupBy("customer_id", "_bucket")
+                   .agg(F.count("*").alias("_n"), F.min("_gap").alias("_min"), F.max("_gap").alias("_max"),
+                        F.min("order_date").alias("_first"), F.max("order_date").alias("_last")))
+    across = Window.partitionBy("customer_id").orderBy("_bucket")
+    cross = bucket_gaps.withColumn(
         "_cross", F.timestamp_diff("SECOND", F.lag("_last").over(across), F.col("_first")))
     per_customer = (cross.groupBy("customer_id")
                     .agg(F.sum("_n").alias("orders"),

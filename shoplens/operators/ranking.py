@@ -4,8 +4,9 @@ A plain ``row_number() over (partition by group)`` sorts each group in one task,
 group holding a third of the rows becomes a third of the work in one task. Here rows are
 first ranked inside (group, bucket) partitions, where the bucket is a hash of the row's
 tie-break key; each bucket keeps its own top k, and only those k x buckets candidates per
-group reach the final ranking. The result equals the plain ranking exactly: a row in the
-global top k is in the top k of its bucket.
+group reach the final ranking (10,240 rows for a top ten), whatever the group's size.
+The result equals the plain ranking exactly: a row in the global top k is in the top k
+of its bucket.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 
 def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int, tie_key: str,
-                    rank_col: str = "rank", buckets: int = 64) -> DataFrame:
+                    rank_col: str = "rank", buckets: int = 1024) -> DataFrame:
     """Rows with rank <= k within each ``group`` value, ranked by ``order``.
 
     ``order`` must be a total order (end it with a unique key) so the ranking is exact.
