@@ -43,3 +43,23 @@ def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, location: str, *names: str) -> dict[str, DataFrame]:
     return {n: read_source(spark, location, n) for n in names}
+
+
+def read_source_jdbc(spark: SparkSession, url: str, name: str, properties: dict[str, str],
+                     partition_column: str | None = None, lower_bound: int | None = None,
+                     upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Raw table ``name`` from a live database over JDBC, with the declared schema check.
+
+    With ``partition_column`` (a numeric key such as the table's id) and its bounds, the
+    read is split into ``num_partitions`` range queries that executors run in parallel;
+    without them the whole table comes through one connection. Not exercised by the
+    tests: no database is available to them."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
+    for key, value in properties.items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        if lower_bound is None or upper_bound is None or not num_partitions:
+            raise ValueError("a partitioned JDBC read needs lower_bound, upper_bound and num_partitions")
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower_bound))
+                  .option("upperBound", str(upper_bound)).option("numPartitions", str(num_partitions)))
+    return check_schema(reader.load(), name)
