@@ -48,7 +48,7 @@ def read_tables(spark: SparkSession, location: str, *names: str) -> dict[str, Da
 def read_source_jdbc(spark: SparkSession, url: str, name: str, properties: dict[str, str],
                      partition_column: str | None = None, lower_bound: int | None = None,
                      upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
-    """Raw table ``name`` from a live database over JDBC, with the declared schema check.
+    """Raw table ``name`` from a live database over JDBC, cast to the declared types.
 
     With ``partition_column`` (a numeric key such as the table's id) and its bounds, the
     read is split into ``num_partitions`` range queries that executors run in parallel;
@@ -62,4 +62,10 @@ def read_source_jdbc(spark: SparkSession, url: str, name: str, properties: dict[
             raise ValueError("a partitioned JDBC read needs lower_bound, upper_bound and num_partitions")
         reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower_bound))
                   .option("upperBound", str(upper_bound)).option("numPartitions", str(num_partitions)))
-    return check_schema(reader.load(), name)
+    loaded = reader.load()
+    missing = [f.name for f in SCHEMAS[name].fields if f.name not in loaded.columns]
+    if missing:
+        raise SchemaMismatch(f"{name}: columns {missing} are missing")
+    # Database column types differ by engine (INTEGER keys, NUMERIC amounts); casting to the
+    # declared types widens them, and a value that does not fit fails the read.
+    return loaded.select(*[loaded[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
