@@ -4,7 +4,8 @@ Orders and order lines arrive as two file streams, unioned into one envelope str
 a single micro-batch sees both kinds. A line may arrive before or long after its order,
 and a line may be delivered twice at any time. Each micro-batch:
 
-1. stores its raw orders and lines in per-batch folders (the durable state);
+1. stores its raw orders and lines in per-batch folders (the durable state), partitioned by
+   order-id range, so later batches read only the ranges they touch;
 2. finds the touched orders (orders in the batch, and orders of lines in the batch) and
    recomputes their facts from every stored order row and distinct stored line of those
    orders only, with the same model code as the batch facts;
@@ -39,6 +40,8 @@ FACT_COLUMNS = ["order_id", "customer_id", "order_date", "status", "order_total_
 DAILY_COLUMNS = ["order_date", "total_orders", "unique_customers", "order_value_ngn", "average_order_value_ngn",
                  "total_items"]
 HOURLY_COLUMNS = ["window_start", "orders", "order_value_ngn", "buyers"]
+# Stored orders and lines are partitioned by order_id // ORDER_RANGE.
+ORDER_RANGE = 1_000_000
 
 
 def envelope(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -75,21 +78,32 @@ class OrderFactsStream:
     base with the deltas written after it, so reads do not grow with the number of batches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 20):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 20, order_range: int = ORDER_RANGE):
         self.spark = spark
         self.root = root.rstrip("/")
         self.compact_every = compact_every
+        self.order_range = order_range
+
+    def _range(self, col: str = "order_id"):
+        return F.floor(F.col(col) / F.lit(self.order_range)).cast("bigint")
 
     def _part(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        write_batch(batch.where("kind = 'order'").select(*ORDER_COLUMNS), self._part("orders"), batch_id)
-        write_batch(batch.where("kind = 'line'").select(*LINE_COLUMNS), self._part("lines"), batch_id)
+        batch = batch.withColumn("_range", self._range()).cache()
+        write_batch(batch.where("kind = 'order'").select(*ORDER_COLUMNS, "_range"), self._part("orders"), batch_id,
+                    partition_by="_range")
+        write_batch(batch.where("kind = 'line'").select(*LINE_COLUMNS, "_range"), self._part("lines"), batch_id,
+                    partition_by="_range")
         touched = batch.select("order_id").distinct()
-        orders = read_batches(self.spark, self._part("orders")).join(touched, "order_id", "left_semi")
-        lines = read_batches(self.spark, self._part("lines")).join(touched, "order_id", "left_semi")
+        # Order ids rise with time, so a batch touches few id ranges (new orders and late
+        # rows of recent ones); only those ranges of the stored state are read.
+        ranges = [r["_range"] for r in batch.select("_range").distinct().collect()]
+        orders = (read_batches(self.spark, self._part("orders")).where(F.col("_range").isin(ranges))
+                  .join(touched, "order_id", "left_semi").drop("_range"))
+        lines = (read_batches(self.spark, self._part("lines")).where(F.col("_range").isin(ranges))
+                 .join(touched, "order_id", "left_semi").drop("_range"))
         facts = (M.order_facts(orders.dropDuplicates(["order_id"]), lines)
                  .withColumn("_month", month_start("order_date")).withColumn("_batch", F.lit(batch_id)).cache())
         write_batch(facts.repartition("_month"), self._part("facts"), batch_id, partition_by="_month")
@@ -152,9 +166,10 @@ class OrderFactsStream:
 
 
 def run_orders_stream(spark: SparkSession, location: str, work_root: str,
-                      max_files_per_trigger: int | None = None, compact_every: int = 20) -> OrderFactsStream:
+                      max_files_per_trigger: int | None = None, compact_every: int = 20,
+                      order_range: int = ORDER_RANGE) -> OrderFactsStream:
     """Process every order and line file present under ``location`` and stop."""
-    job = OrderFactsStream(spark, f"{work_root}/state", compact_every)
+    job = OrderFactsStream(spark, f"{work_root}/state", compact_every, order_range)
     orders = table_stream(spark, location, "shop_orders", SCHEMAS["shop_orders"], max_files_per_trigger)
     lines = table_stream(spark, location, "order_items", SCHEMAS["order_items"], max_files_per_trigger)
     run_stream(envelope(orders, lines), job.handle, f"{work_root}/checkpoint")

@@ -81,7 +81,7 @@ def test_order_streams_with_compaction_equal_batch_results(spark, sf_small):
     lines = read_source(spark, sf_small, "order_items")
     split_into_files(orders, src, "shop_orders", 3, 11)
     split_into_files(lines, src, "order_items", 4, 12)
-    job = run_orders_stream(spark, src, scratch(), max_files_per_trigger=1, compact_every=2)
+    job = run_orders_stream(spark, src, scratch(), max_files_per_trigger=1, compact_every=2, order_range=300)
     con = duck_views(sf_small)
     assert_same_rows(job.facts(), con, M.ORDER_FACTS_SQL)
     assert_same_rows(job.daily(), con, M.DAILY_REVENUE_SQL)
