@@ -25,10 +25,6 @@ def money_sum(col: Column | str) -> Column:
     return F.sum(col).cast(MONEY_TYPE)
 
 
-def zero_money() -> Column:
-    return F.lit(0).cast(MONEY_TYPE)
-
-
 def _as_col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 

@@ -26,7 +26,6 @@ from shoplens.operators import fx as fx_ops
 from shoplens.operators import spend as spend_ops
 from shoplens.sources import store
 from shoplens.sources.fx import extract_rates
-from shoplens.sources.schemas import SCHEMAS
 from shoplens.sources.sheets import grid_records, parse_grids, rejected_payloads
 
 SPEND_COLUMNS = spend_ops.SPEND_COLUMNS
@@ -200,10 +199,6 @@ def ingest_fx(spark: SparkSession, payloads: DataFrame, table_root: str, existin
     return FxRun(table=table.read(), rejected=rejected, batches=batches)
 
 
-def empty_rates(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS["exchange_rates"])
-
-
 # ------------------------------------------------------- runnable forms over a folder
 
 def _payloads(spark: SparkSession, location: str, name: str) -> DataFrame:

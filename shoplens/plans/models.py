@@ -68,14 +68,20 @@ def customer_identity_components(spark: SparkSession, location: str) -> DataFram
     return ID.identity_components(read_source(spark, location, "customers"))
 
 
+def _day_after_last_order(spark: SparkSession, location: str):
+    """The reference date of the models: the day after the latest order (one column scan)."""
+    return ML.day_after_latest(read_source(spark, location, "shop_orders"))
+
+
 def customer_kmeans_segments(spark: SparkSession, location: str) -> DataFrame:
     """K-means behaviour segments of ordering customers from RFM features."""
-    return ML.kmeans_segments(_facts(spark, location))
+    return ML.kmeans_segments(_facts(spark, location), as_of=_day_after_last_order(spark, location))
 
 
 def churn_model(spark: SparkSession, location: str) -> DataFrame:
     """Each customer's probability of no order in the next 90 days."""
-    return ML.churn_scores(_facts(spark, location), read_source(spark, location, "customers"))
+    return ML.churn_scores(_facts(spark, location), read_source(spark, location, "customers"),
+                           as_of=_day_after_last_order(spark, location))
 
 
 def product_demand_forecast(spark: SparkSession, location: str) -> DataFrame:

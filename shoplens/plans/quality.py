@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.money import MONEY_TYPE, money_sum
 from shoplens.operators import marts as mart_ops
 from shoplens.operators import quality as q
-from shoplens.operators.staging import stage_marketing_spend, stage_payments
+from shoplens.operators.staging import stage_payments
 from shoplens.plans.marts import REPORT_AS_OF
 from shoplens.sources.schemas import RAW_TABLES
 from shoplens.sources.tables import read_source, read_tables
@@ -111,10 +111,6 @@ def revenue_consistency(spark: SparkSession, location: str, as_of: str = REPORT_
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def stage_spend(spark: SparkSession, location: str) -> DataFrame:
-    return stage_marketing_spend(read_source(spark, location, "marketing_spend"))
-
-
 # DuckDB statements of the reconciliations, used by the tests.
 PAYMENT_RECONCILIATION_SQL = f"""
 WITH {mart_ops.FACTS_CTES_SQL},

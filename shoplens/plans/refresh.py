@@ -7,7 +7,6 @@ never see an empty, partial or mixed set of tables, and a failed run changes not
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,10 +160,6 @@ def stage_all(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     return {t: read_source(spark, location, t) for t in RAW_TABLES}
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 # ------------------------------------------------------- runnable forms over a folder
 
 def _run_folder(spark: SparkSession, job: str) -> str:
