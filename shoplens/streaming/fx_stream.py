@@ -40,6 +40,15 @@ class FxStream:
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def rejected(self) -> DataFrame | None:
+        """Rejected payloads with their reasons, over every processed micro-batch."""
+        from shoplens.sources import store
+        names = [n for n in store.list_names(self.table.spark, self.rejected_root) if n.startswith("batch=")]
+        if not names:
+            return None
+        paths = [f"{self.rejected_root}/{n}" for n in names]
+        return self.table.spark.read.option("basePath", self.rejected_root).parquet(*paths).drop("batch")
+
 
 def run_fx_stream(spark: SparkSession, location: str, work_root: str, existing: DataFrame | None,
                   max_files_per_trigger: int | None = None) -> FxStream:

@@ -53,6 +53,10 @@ def test_spend_stream_equals_batch_ingest_whatever_the_arrival_order(spark, sf_s
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     untouched = job.result().join(initial, ["campaign_id", "spend_date", "loaded_at"], "left_semi")
     assert untouched.count() > 0
+    quarantine = job.quarantine()
+    expected_rejects = I.spend_quarantine_report(spark, sf_small)
+    assert quarantine.exceptAll(expected_rejects).count() == 0
+    assert expected_rejects.exceptAll(quarantine).count() == 0
     # a restart on the same checkpoint with no new files changes nothing
     again = run_spend_stream(spark, src, job_root, initial, max_files_per_trigger=1)
     assert again.result().exceptAll(job.result()).count() == 0
@@ -73,6 +77,9 @@ def test_fx_stream_equals_batch_ingest(spark, sf_small):
     assert got.drop("id").exceptAll(batch.drop("id")).count() == 0
     assert batch.drop("id").exceptAll(got.drop("id")).count() == 0
     assert got.select("id").distinct().count() == got.count()
+    rejected = {r["payload_id"] for r in job.rejected().collect()}
+    expected = {r["payload_id"] for r in I.fx_extract_report(spark, sf_small).where("NOT valid").collect()}
+    assert rejected == expected
 
 
 def test_order_streams_with_compaction_equal_batch_results(spark, sf_small):
