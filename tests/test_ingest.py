@@ -36,6 +36,7 @@ def row(cid="A", name="Alpha", channel="Search", date="2026-07-01", amount="100.
 
 
 def test_grid_binding_edge_cases(spark):
+    # made-up sheet payloads for the test, some deliberately broken or cut off
     payloads = sheet(spark, [
         (1, T0, {"values": [HEADER]}),                       # header only: no rows, no error
         (2, T0, {"range": "x"}),                             # no values
@@ -80,6 +81,7 @@ def test_coerce_and_quarantine_rules(spark):
 
 
 def test_upsert_last_valid_row_wins(spark):
+    # made-up campaigns and sheet rows for the test
     loaded = dt.datetime(2026, 1, 1)
     target = spark.createDataFrame([
         ("A", "Alpha", "Search", dt.date(2026, 7, 1), Decimal("1.00"), 5, 1, loaded),
@@ -112,6 +114,7 @@ def fx(spark, rows):
 
 
 def test_fx_extract_cases(spark):
+    # made-up FX responses for the test, some deliberately malformed
     ok = {"result": "success", "time_last_update_utc": "Fri, 02 Oct 2026 00:02:31 +0100",
           "rates": {"NGN": 1530.1234565, "USD": 1}}
     rows = [

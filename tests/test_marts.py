@@ -47,6 +47,7 @@ def ts(text: str) -> dt.datetime:
 
 @pytest.fixture(scope="module")
 def golden(spark):
+    # made-up shop for the test: invented names, e-mails and orders
     customers = spark.createDataFrame([
         (1, "Ada Obi", "ada@example.com", "Lagos", "Lagos", dt.date(2025, 1, 1)),
         (2, "Bola Ade", None, "Ibadan", "Oyo", dt.date(2025, 1, 2)),

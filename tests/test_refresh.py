@@ -48,6 +48,7 @@ def test_empty_export_writes_nothing(spark):
 
 def test_bad_csv_line_fails_the_whole_load(spark):
     folder = scratch()
+    # a made-up export whose second data line is deliberately corrupt
     with open(f"{folder}/p.csv", "w") as fh:
         fh.write("payment_id,order_id,method,amount,status,paid_at\n1,1,card,1.00,successful,\nx,1,card,1.00,failed,\n")
     with pytest.raises(Exception):
@@ -68,6 +69,7 @@ def test_read_source_rejects_other_types(spark):
 
 
 def _clean_tables(spark):
+    # made-up shop rows for the test that satisfy every table rule
     customers = spark.createDataFrame([(1, "Ada", "a@example.com", "Lagos", "Lagos", dt.date(2025, 1, 1))],
                                       SCHEMAS["customers"])
     products = spark.createDataFrame([(10, "Kettle - Mini", "Home", D("25.50"), 3)], SCHEMAS["products"])

@@ -79,6 +79,7 @@ def test_quality_report_counts_agree_with_checks(spark, sf_small):
 
 
 def test_checks_find_planted_violations(spark):
+    # made-up rows for the test with planted violations
     customers = spark.createDataFrame([
         (1, "x" * 121, None, "Lagos", "Lagos", dt.date(2025, 1, 1)),
         (2, "Ok Name", None, None, None, dt.date(2025, 1, 1)),
