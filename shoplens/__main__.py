@@ -28,7 +28,8 @@ def jobs() -> dict[str, object]:
                 continue
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "location"]:
-                found[name.removesuffix("_report")] = fn
+                # The ingestion module suffixes its runnable forms with "_report".
+                found[name.removesuffix("_report") if module is ingest else name] = fn
     return dict(sorted(found.items()))
 
 
