@@ -42,18 +42,21 @@ def _order_after(last: str | None) -> F.Column:
     return (ts > micros) | ((ts == micros) & (F.col("payload_id") > pid))
 
 
-def _batch_window(pending: DataFrame, period: str | None) -> F.Column:
-    """Rows of the next batch: the earliest ``period`` (day, week, month) still pending,
-    or every pending payload when no period is given."""
-    if period is None:
-        return F.lit(True)
-    first = pending.agg(F.min(F.date_trunc(period, "received_at"))).first()[0]
-    return F.date_trunc(period, "received_at") == F.lit(first)
-
-
-def _position(batch: DataFrame) -> str:
-    top = batch.agg(F.max(F.struct(F.unix_micros("received_at").alias("t"), "payload_id")).alias("m")).first()["m"]
-    return f"{top['t']}|{top['payload_id']}"
+def _next_batch(pending: DataFrame, period: str | None):
+    """The next batch of pending payloads and its last position, from one aggregate.
+
+    Returns (filter of the batch's payloads, position text) or None when nothing is
+    pending. With ``period`` (day, week, month, quarter, year) the batch is the earliest
+    period still pending, otherwise every pending payload."""
+    key = F.date_trunc(period, "received_at") if period else F.lit(0)
+    last = F.max(F.struct(F.unix_micros("received_at").alias("t"), "payload_id"))
+    first = (pending.groupBy(key.alias("_period")).agg(last.alias("_last"))
+             .orderBy("_period").limit(1).collect())
+    if not first:
+        return None
+    row = first[0]
+    window = (F.date_trunc(period, "received_at") == F.lit(row["_period"])) if period else F.lit(True)
+    return window, f"{row['_last']['t']}|{row['_last']['payload_id']}"
 
 
 @dataclass
@@ -86,9 +89,11 @@ def ingest_sheets(spark: SparkSession, payloads: DataFrame, table_root: str, ini
         current = table.read("data")
         target = initial.select(*SPEND_COLUMNS) if current is None else current
         pending = payloads.where(_order_after(table.note()))
-        if pending.isEmpty():
+        nxt = _next_batch(pending, period)
+        if nxt is None:
             break
-        batch_payloads = pending.where(_batch_window(pending, period)).cache()
+        window, position = nxt
+        batch_payloads = pending.where(window).cache()
         grids, judged, rejected = judged_records(batch_payloads)
         judged = judged.cache()
         valid = spend_ops.coerced(judged, extra=("received_at",))
@@ -96,7 +101,7 @@ def ingest_sheets(spark: SparkSession, payloads: DataFrame, table_root: str, ini
         stats = judged.agg(F.count_if(F.col("reject_reason").isNull()).alias("loaded_rows"),
                            F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_rows"))
         table.commit({"data": new_table, "quarantine": spend_ops.quarantined(judged),
-                      "rejected_payloads": rejected, "stats": stats}, note=_position(batch_payloads))
+                      "rejected_payloads": rejected, "stats": stats}, note=position)
         loaded += int(table.read("stats").first()["loaded_rows"])
         judged.unpersist()
         batch_payloads.unpersist()
@@ -188,9 +193,10 @@ def ingest_fx(spark: SparkSession, payloads: DataFrame, table_root: str, existin
         done = added.select("payload_id") if added is not None else None
         pending = extracted_all if done is None else extracted_all.join(done, "payload_id", "left_anti")
         pending = pending.where("valid")
-        if pending.isEmpty():
+        nxt = _next_batch(pending, period)
+        if nxt is None:
             break
-        batch = pending.where(_batch_window(pending, period))
+        batch = pending.where(nxt[0])
         rows = fx_ops.apply_defaults(fx_ops.valid_observations(batch), fx_ops.next_id(table.read()),
                                      keep=("payload_id",))
         table.append(rows)
