@@ -122,3 +122,11 @@ def test_publish_replaces_and_daily_refresh_counts(spark, sf_small):
                          ids=["full_refresh", "publish_marts", "daily_mart_refresh"])
 def test_refresh_jobs_match_duckdb(spark, sf_small, run, sql):
     assert_same_rows(run(spark, sf_small), duck_views(sf_small), sql)
+
+
+def test_partitioned_jdbc_read_needs_bounds(spark):
+    # made-up connection settings for the test; no connection is opened
+    with pytest.raises(ValueError):
+        from shoplens.sources.tables import read_source_jdbc
+        read_source_jdbc(spark, "jdbc:postgresql://db.invalid/shop", "shop_orders", {"user": "reader"},
+                         partition_column="order_id")
