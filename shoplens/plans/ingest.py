@@ -19,7 +19,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import fx as fx_ops
@@ -98,11 +98,19 @@ def ingest_sheets(spark: SparkSession, payloads: DataFrame, table_root: str, ini
         judged = judged.cache()
         valid = spend_ops.coerced(judged, extra=("received_at",))
         new_table = spend_ops.upsert(target, valid, F.lit(now).cast("timestamp"))
-        stats = judged.agg(F.count_if(F.col("reject_reason").isNull()).alias("loaded_rows"),
-                           F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_rows"))
-        table.commit({"data": new_table, "quarantine": spend_ops.quarantined(judged),
+        # The loaded and rejected counts are collected while the quarantine is written.
+        counts = Observation("spend_batch")
+        observed = judged.observe(counts, F.count_if(F.col("reject_reason").isNull()).alias("loaded_rows"),
+                                  F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_rows"))
+
+        def stats() -> DataFrame:
+            got = counts.get
+            return spark.createDataFrame([(int(got["loaded_rows"]), int(got["rejected_rows"]))],
+                                         "loaded_rows bigint, rejected_rows bigint")
+
+        table.commit({"data": new_table, "quarantine": spend_ops.quarantined(observed),
                       "rejected_payloads": rejected, "stats": stats}, note=position)
-        loaded += int(table.read("stats").first()["loaded_rows"])
+        loaded += int(counts.get["loaded_rows"])
         judged.unpersist()
         batch_payloads.unpersist()
         batches += 1

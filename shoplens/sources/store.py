@@ -94,13 +94,15 @@ class VersionedTable:
         version = self.current_version() if version is None else version
         return None if version is None else read_marker(self.spark, self.path(version))
 
-    def commit(self, parts: dict[str, DataFrame], note: str = "", version: int | None = None) -> int:
-        """Write ``parts`` (name -> DataFrame) as the next version and publish it."""
+    def commit(self, parts: dict, note: str = "", version: int | None = None) -> int:
+        """Write ``parts`` (name -> DataFrame, or a function returning one, called after the
+        parts before it are written) as the next version and publish it."""
         if version is None:
             current = self.current_version()
             version = 1 if current is None else current + 1
         base = self.path(version)
-        for name, df in parts.items():
+        for name, part in parts.items():
+            df = part() if callable(part) else part
             df.write.mode("overwrite").parquet(f"{base}/{name}")
         write_marker(self.spark, base, note)
         return version
