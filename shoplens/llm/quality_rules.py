@@ -24,10 +24,11 @@ STOP_WORDS = ("the of and to in a is that for it on with "
 
 @dataclass(frozen=True)
 class Rule:
-    """A text fails when ``measure`` is below ``at_least`` or above ``at_most``."""
+    """A text fails when ``measure``, divided by ``per`` if given, lies outside the limits."""
 
     name: str
     measure: str
+    per: str | None = None
     at_least: float | None = None
     at_most: float | None = None
 
@@ -35,13 +36,13 @@ class Rule:
 # The two base rules of length and repetition, which a text must pass whatever else holds.
 BASE_RULES = (
     Rule("too_short", "n_words", at_least=50),
-    Rule("repeated_windows", "try_divide(100.0 * n_repeat_words, n_words)", at_most=50),
+    Rule("repeated_windows", "n_repeat_words", "n_words", at_most=0.5),
 )
 RULES = (
-    Rule("word_length", "try_divide(word_chars, n_words)", at_least=2, at_most=15),
-    Rule("symbols", "try_divide(n_symbols, n_words)", at_most=0.3),
+    Rule("word_length", "word_chars", "n_words", at_least=2, at_most=15),
+    Rule("symbols", "n_symbols", "n_words", at_most=0.3),
     Rule("no_stop_words", "n_stop_words", at_least=2),
-    Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", at_most=0.5),
+    Rule("repeated_lines", "n_dup_lines", "n_lines", at_most=0.5),
 )
 
 
@@ -67,8 +68,8 @@ def _covered_words(windows: Column) -> Column:
         _let(_let(pairs, repeated), covered))
 
 
-def measures(text: Column) -> dict[str, Column]:
-    """Counts of a text (NULL counts as empty) that rules can use, by name.
+def measures(text: Column) -> Column:
+    """Struct of counts of a text (NULL counts as empty) that rules can use.
 
     Words are the stretches between ASCII white space. ``n_repeat_words`` counts the words
     inside 3-word windows found twice or more in the text, the first occurrence included.
@@ -95,15 +96,22 @@ def measures(text: Column) -> dict[str, Column]:
     def count(kind: str) -> Column:
         return (F.length(text) - F.length(F.regexp_replace(text, kind, ""))).cast("long")
 
-    return {"word_chars": count(f"[^{SPACE}]+"), "n_symbols": count(f"{SYMBOLS}+"),
-            "_words": _let(words, of_words), "_lines": _let(lines, of_lines)}
+    parts = F.struct(count(f"[^{SPACE}]+").alias("word_chars"), count(f"{SYMBOLS}+").alias("n_symbols"),
+                     _let(words, of_words).alias("words"), _let(lines, of_lines).alias("lines"))
+    return _let(parts, lambda p: F.struct(
+        p["words"]["n_words"].alias("n_words"), p["word_chars"].alias("word_chars"), p["n_symbols"].alias("n_symbols"),
+        p["lines"]["n_lines"].alias("n_lines"), p["lines"]["n_dup_lines"].alias("n_dup_lines"),
+        p["words"]["n_repeat_words"].alias("n_repeat_words"), p["words"]["n_stop_words"].alias("n_stop_words")))
 
 
-def _broken(rules: tuple[Rule, ...]) -> Column:
-    """Names of the rules a row breaks. A measure that is NULL (no words or lines) breaks none."""
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words")
+
+
+def _broken(counts: Column, rules: tuple[Rule, ...]) -> Column:
+    """Names of the rules that the counts break. A share of nothing breaks none."""
     tests = []
     for rule in rules:
-        value = F.expr(rule.measure)
+        value = F.try_divide(counts[rule.measure], counts[rule.per]) if rule.per else counts[rule.measure]
         low = value < rule.at_least if rule.at_least is not None else F.lit(False)
         high = value > rule.at_most if rule.at_most is not None else F.lit(False)
         tests.append(F.when(low | high, F.lit(rule.name)))
@@ -116,16 +124,11 @@ def apply_rules(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...]
     ``base_failed`` and ``kept``.
 
     One row per input row, repeated rows included; NULL and empty texts have no words and
-    fail the length rule. Everything sits in the one new column, so other columns of the
-    input can have any name; an existing column ``quality`` is replaced.
+    fail the length rule. An existing column ``quality`` is replaced. The column is a single
+    expression, so a filter on ``quality.kept`` computes the measures once.
     """
-    found = measures(F.col(text_col))
-    counted = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "quality"]).alias("row"),
-                          *[value.alias(name) for name, value in found.items()])
-    flat = counted.select("row", "word_chars", "n_symbols", "_words.*", "_lines.*")
-    judged = flat.withColumns({"base_broken": _broken(base_rules), "broken": _broken(rules)})
-    names = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words")
-    failed = F.size("base_broken") > 0
-    return judged.select("row.*", F.struct(
-        *names, F.concat("base_broken", "broken").alias("broken"), failed.alias("base_failed"),
-        (~failed & (F.size("broken") == 0)).alias("kept")).alias("quality"))
+    broken = _let(measures(F.col(text_col)), lambda c: F.struct(
+        c.alias("counts"), _broken(c, base_rules).alias("base"), _broken(c, rules).alias("more")))
+    return docs.withColumn("quality", _let(broken, lambda b: F.struct(
+        *[b["counts"][m].alias(m) for m in MEASURES], F.concat(b["base"], b["more"]).alias("broken"),
+        (F.size(b["base"]) > 0).alias("base_failed"), (F.size(b["base"]) + F.size(b["more"]) == 0).alias("kept"))))
