@@ -145,13 +145,13 @@ def repeat_purchase_intervals(orders: DataFrame) -> DataFrame:
                          F.greatest(F.max("_max"), F.max("_cross")).alias("max_gap_seconds"),
                          F.min("_first").alias("_first"), F.max("_last").alias("_last"))
                     .where(F.col("orders") >= 2))
-    span = F.timestamp_diff("SECOND", F.col("_first"), F.col("_last"))
+    span = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("_last"))
     return per_customer.select(
         "customer_id", F.col("orders").cast("bigint").alias("orders"),
         (F.col("orders") - 1).cast("bigint").alias("gaps"),
         F.col("min_gap_seconds").cast("bigint").alias("min_gap_seconds"),
         F.col("max_gap_seconds").cast("bigint").alias("max_gap_seconds"),
-        F.round(span.cast("decimal(20,0)") / ((F.col("orders") - 1) * 86400).cast("decimal(20,0)"), 6)
+        F.round(span.cast("decimal(20,0)") / ((F.col("orders") - 1) * 86_400_000_000).cast("decimal(20,0)"), 6)
         .cast(AVERAGE_TYPE).alias("avg_gap_days"))
 
 

@@ -1,13 +1,8 @@
 """Customer records that probably belong to one person, grouped transitively.
 
 Two customers are linked when they share a normalised e-mail, or a normalised name and
-the same signup date. Rather than emitting every pair inside a shared group (quadratic
-in the group), each group is treated as a hub: a customer's label is repeatedly lowered
-to the smallest label among the groups it belongs to, where a group's label is the
-smallest label of its members. Both steps are grouped minimums (partial aggregation
-absorbs a huge group), and the loop ends when no label changes; the number of rounds
-grows with the number of group hops in a component, not with its size. Each round's
-labels are checkpointed to the shared checkpoint folder to keep the plan short.
+the same signup date. Rather than emitting every pair inside a shared group, each member is
+linked to the group's first customer, and the links' connected components are the persons.
 """
 
 from __future__ import annotations
@@ -15,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.graph import connected_components
+from shoplens.functions.text import strip
+
 
 def identity_keys(customers: DataFrame) -> DataFrame:
     """(customer_id, group_key) for every linking attribute a customer has."""
-    email = F.lower(F.trim(F.col("email")))
-    name = F.lower(F.regexp_replace(F.trim(F.col("full_name")), r"\s+", " "))
+    email = F.lower(strip(F.col("email")))
+    name = F.lower(F.regexp_replace(strip(F.col("full_name")), r"\s+", " "))
     by_email = customers.select("customer_id", F.concat(F.lit("e:"), email).alias("group_key")).where(
         email.isNotNull() & (email != ""))
     by_name = customers.select(
@@ -28,28 +26,18 @@ def identity_keys(customers: DataFrame) -> DataFrame:
     return by_email.unionByName(by_name).distinct()
 
 
-def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
+def component_ids(memberships: DataFrame) -> DataFrame:
     """customer_id -> component_id (smallest customer_id reachable through shared groups)."""
-    labels = memberships.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    for _ in range(max_rounds):
-        group_min = (memberships.join(labels, "customer_id")
-                     .groupBy("group_key").agg(F.min("label").alias("group_label")))
-        proposed = (memberships.join(group_min, "group_key")
-                    .groupBy("customer_id").agg(F.min("group_label").alias("proposed")))
-        new_labels = (labels.join(proposed, "customer_id", "left")
-                      .select("customer_id", F.least("label", F.coalesce("proposed", "label")).alias("label"))
-                      .checkpoint(eager=True))
-        changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "customer_id").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component_id")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    first = memberships.groupBy("group_key").agg(F.min("customer_id").alias("_first"))
+    roots = connected_components(memberships.join(first, "group_key"), "customer_id", "_first")
+    members = memberships.select("customer_id").distinct()
+    return members.join(roots, members["customer_id"] == roots["node"], "left").select(
+        "customer_id", F.coalesce("root", "customer_id").alias("component_id"))
 
 
 def identity_components(customers: DataFrame) -> DataFrame:
     """Customers in a component of two or more, with the component id and size."""
-    comps = connected_components(identity_keys(customers))
+    comps = component_ids(identity_keys(customers))
     sizes = comps.groupBy("component_id").agg(F.count("*").alias("component_size"))
     return (comps.join(sizes, "component_id").where(F.col("component_size") >= 2)
             .select("customer_id", "component_id", "component_size"))

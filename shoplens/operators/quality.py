@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.functions.text import strip
 from shoplens.sources.schemas import (ACCEPTED_VALUES, FOREIGN_KEYS, MAX_LENGTHS, RANGE_RULES,
                                       REQUIRED, ROW_KEY, SCHEMAS, UNIQUE_KEYS)
 
@@ -230,7 +231,7 @@ def duplicate_emails(customers: DataFrame) -> DataFrame:
 
     The id list of a group is built by the aggregation, so its size is the group's size:
     bounded by how many customers share one address."""
-    norm = F.lower(F.trim(F.col("email")))
+    norm = F.lower(strip(F.col("email")))
     return (customers.select("customer_id", norm.alias("email_norm"))
             .where(F.col("email_norm").isNotNull() & (F.col("email_norm") != ""))
             .groupBy("email_norm")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,10 +42,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if sc_dir:
             root = sc_dir
     if not root:
-        # No checkpoint folder named: fall back to the cluster's table storage, which
-        # every executor can reach, rather than any machine-local folder.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_shoplens_checkpoints"
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="run-")  # one machine does all the work
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.functions.text import is_json
 from shoplens.sources.schemas import SPEND_FIELDS
 
 GRID_SCHEMA = T.StructType([T.StructField("values", T.ArrayType(T.ArrayType(T.StringType())))])
@@ -29,7 +30,7 @@ def parse_grids(payloads: DataFrame) -> DataFrame:
     Columns: payload_id, received_at, grid (array<array<string>>), payload_error."""
     parsed = payloads.select(
         "payload_id", "received_at",
-        F.try_parse_json("payload").isNull().alias("_bad_json"),
+        (~is_json(F.col("payload"))).alias("_bad_json"),
         F.from_json("payload", GRID_SCHEMA).alias("_doc"))
     grid = F.col("_doc.values")
     error = (F.when(F.col("_bad_json"), "payload is not valid JSON")

@@ -276,7 +276,7 @@ SQL_CASES = [
 def test_ingestion_matches_duckdb(spark, run, module, constant, folder):
     import importlib
     import os
-    from conftest import assert_same_rows, duck_views
+    from duck_tables import assert_same_rows, duck_views
     location = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     if not os.path.isdir(location):
         pytest.skip("no such table folder")

@@ -8,7 +8,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from conftest import assert_same_rows, duck_views
+from duck_tables import assert_same_rows, duck_views
 from shoplens.operators import marts as M
 from shoplens.operators.staging import stage_marketing_spend
 from shoplens.plans import marts as P

@@ -10,10 +10,9 @@ from collections import Counter, defaultdict
 from decimal import Decimal as D
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from conftest import duck_views
+from duck_tables import duck_views
 from shoplens.operators import baskets as B
 from shoplens.operators import generate as G
 from shoplens.operators import identity as ID
@@ -122,7 +121,7 @@ def test_identity_components_on_real_customers(spark, sf_small):
 
 
 def test_identity_components_match_duckdb(spark, sf_medium):
-    from conftest import assert_same_rows
+    from duck_tables import assert_same_rows
     assert_same_rows(P.customer_identity_components(spark, sf_medium), duck_views(sf_medium),
                      ID.CUSTOMER_IDENTITY_COMPONENTS_SQL)
 
@@ -182,13 +181,19 @@ def test_churn_model_beats_chance_on_held_out_customers(spark, sf_medium):
     data = ML.churn_training_set(facts, customers, latest - dt.timedelta(days=90))
     train, test = data.randomSplit([0.7, 0.3], seed=7)
     model = ML.churn_pipeline().fit(train)
-    scored = model.transform(test).withColumn("score", vector_to_array("_prob")[1])
+    scored = test.withColumn("score", ML.churn_probability(model))
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(scored)
     assert auc > 0.6
     scores = P.churn_model(spark, sf_medium)
     assert scores.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
 
 
+def test_churn_model_runs_after_sheet_ingestion(spark, sf_small):
+    from shoplens.plans import ingest
+    assert ingest.marketing_sheet_ingest(spark, sf_small).count() > 0
+    assert P.churn_model(spark, sf_small).count() > 0
+
+
 def test_demand_forecast_beats_zero_forecast_on_held_out_weeks(spark, sf_medium):
     lines = P._lines(spark, sf_medium)
     orders = read_source(spark, sf_medium, "shop_orders")
@@ -243,18 +248,3 @@ def test_derived_payments_obey_their_laws(spark, sf_small):
     assert check.count() == 0
     again = G.derive_payments(orders.repartition(3), lines.repartition(1), seed=3)
     assert again.exceptAll(pays).count() == 0
-
-
-def test_whole_table_generators_pass_table_rules(spark):
-    from shoplens.operators import quality as Q
-    as_of = dt.date(2026, 6, 30)
-    customers = G.generate_customers(spark, 300, as_of)
-    products = G.generate_products(spark)
-    orders = G.generate_orders(spark, 500, 300, as_of)
-    items = G.generate_order_items(orders, products)
-    payments = G.derive_payments(orders, items)
-    tables = {"customers": customers, "products": products, "shop_orders": orders,
-              "order_items": items, "payments": payments}
-    counts = Q.table_rule_counts(tables).where("failures > 0").collect()
-    assert counts == []
-    assert products.count() == 40

@@ -10,7 +10,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_views
+from duck_tables import assert_same_rows, duck_views
 from shoplens.plans import refresh as R
 from shoplens.sources import store
 from shoplens.sources.csv import read_csv, write_csv

@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_views
+from duck_tables import assert_same_rows, duck_views
 from shoplens.operators import analytics as AO
 from shoplens.operators import quality as QO
 from shoplens.plans import analytics as A

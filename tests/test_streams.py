@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_views
+from duck_tables import assert_same_rows, duck_views
 from shoplens.operators import marts as M
 from shoplens.plans import ingest as I
 from shoplens.sources.tables import read_source
