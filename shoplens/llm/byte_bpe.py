@@ -15,6 +15,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -93,22 +94,15 @@ class ByteBpe:
             self.known[word] = ids[start:end]
             start = end
 
-    def encode(self, text: str) -> bytes:
-        """Token ids of a text as little-endian unsigned 32-bit integers."""
-        words = self.split(text)
-        new = list({w for w in words if w not in self.known})
-        for at in range(0, len(new), WORDS_AT_ONCE):
-            self._learn(new[at:at + WORDS_AT_ONCE])
-        return b"".join(map(self.known.__getitem__, words))
-
     def encode_all(self, texts: list[str]) -> list[bytes]:
-        """``encode`` for several texts, whose new words are encoded together."""
+        """Token ids of each text as little-endian unsigned 32-bit integers; new words are encoded together."""
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
-        new = list({w for text in texts for w in self.split(text)} - self.known.keys())
+        split = [self.split(text) for text in texts]
+        new = [w for w in set(chain.from_iterable(split)) if w not in self.known]
         for at in range(0, len(new), WORDS_AT_ONCE):
             self._learn(new[at:at + WORDS_AT_ONCE])
-        return [self.encode(text) for text in texts]
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def decode_all(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that each sequence of token ids stands for."""

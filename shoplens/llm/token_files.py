@@ -10,11 +10,13 @@ documents, or the counts alone, without reading the rest.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +26,8 @@ ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 1000
 WORDS_PER_CALL = 200
-WORDS_KEPT = 500_000
+WORDS_KEPT = 300_000
+TEXTS_AT_ONCE = 500
 
 
 class WordEncoder:
@@ -40,6 +43,7 @@ class WordEncoder:
         self.tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file)
         self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.mark, self.mark_id = next(iter(self.special.items()))
+        self.find_special = re.compile("|".join(map(re.escape, self.special))).search
         self.known: dict[str, bytes] = {}
         if self._ids("a b") != self._ids("a") + self._ids("b"):
             raise ValueError("the tokenizer keeps white space; word by word encoding needs one that drops it")
@@ -48,25 +52,26 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if not any(s in w for s in self.special)]
-        for word in set(words).difference(plain):
-            self.known[word] = self._ids(word)
-        groups = [plain[i:i + WORDS_PER_CALL] for i in range(0, len(plain), WORDS_PER_CALL)]
+        if self.find_special(" ".join(words)):
+            for word in filter(self.find_special, words):
+                self.known[word] = self._ids(word)
+            words = [w for w in words if not self.find_special(w)]
+        groups = [words[i:i + WORDS_PER_CALL] for i in range(0, len(words), WORDS_PER_CALL)]
         joined = self.tokenizer.encode_batch_fast([self.mark.join(g) for g in groups], add_special_tokens=False)
         for group, encoding in zip(groups, joined):
             ids = np.array(encoding.ids, "<u4")
-            ends = [*np.flatnonzero(ids == self.mark_id).tolist(), len(ids)]
-            start = 0
+            ends = [*(4 * np.flatnonzero(ids == self.mark_id)).tolist(), 4 * len(ids)]
+            raw, start = ids.tobytes(), 0
             for word, end in zip(group, ends, strict=True):
-                self.known[word] = ids[start:end].tobytes()
-                start = end + 1
+                self.known[word] = raw[start:end]
+                start = end + 4
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
         words = [t.split() for t in texts]
-        self._learn(list({w for ws in words for w in ws} - self.known.keys()))
+        self._learn([w for w in set(chain.from_iterable(words)) if w not in self.known])
         return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
 
 
@@ -78,13 +83,16 @@ def _encoder(tokenizer_file: str) -> WordEncoder:
 def token_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
     """Array of a text's token ids with ``end_id`` after them; NULL counts as the empty text."""
 
-    @F.pandas_udf("array<int>")
-    def of(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def of(texts: pa.Array) -> pa.Array:
         encoder, end = _encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
-        out = []
-        for at in range(0, len(texts), 500):
-            out += [np.frombuffer(ids + end, "<i4") for ids in encoder.encode_all([t or "" for t in texts[at:at + 500]])]
-        return pd.Series(out)
+        ids, ends = [], [0]
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            for found in encoder.encode_all([t or "" for t in texts.slice(at, TEXTS_AT_ONCE).to_pylist()]):
+                ids += (found, end)
+                ends.append(ends[-1] + len(found) // 4 + 1)
+        flat = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(ids))])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
 
     return of(text)
 
@@ -126,7 +134,9 @@ def document_starts(stored: DataFrame) -> DataFrame:
         "start", F.col("_before") + F.col("_within")).drop("_chunk", "_before", "_within")
 
 
-@F.pandas_udf(LongType())
-def ids_crc32(tokens: pd.Series) -> pd.Series:
-    """Unsigned CRC-32 of token ids as little-endian unsigned 32-bit integers."""
-    return pd.Series([zlib.crc32(np.asarray(t).astype("<u4").tobytes()) for t in tokens], dtype="int64")
+@F.arrow_udf(LongType())
+def ids_crc32(tokens: pa.Array) -> pa.Array:
+    """Unsigned CRC-32 of token ids as little-endian unsigned 32-bit integers; 0 for NULL."""
+    data = memoryview(tokens.values.to_numpy(zero_copy_only=False).astype("<u4")).cast("B")
+    ends = (4 * tokens.offsets.to_numpy().astype(np.int64)).tolist()
+    return pa.array([zlib.crc32(data[start:end]) for start, end in zip(ends, ends[1:])], pa.int64())
