@@ -28,6 +28,14 @@ PAGE_ROWS = 1000
 WORDS_PER_CALL = 200
 WORDS_KEPT = 300_000
 TEXTS_AT_ONCE = 500
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+WORD = re.compile(r"[\S\x1c-\x1f]+")
+
+
+def _split(text: str) -> list[str]:
+    """Words between white space. The control characters that ``str.split`` also splits at are
+    no white space to a tokenizer."""
+    return WORD.findall(text) if any(c in text for c in SEPARATORS) else text.split()
 
 
 class WordEncoder:
@@ -70,7 +78,7 @@ class WordEncoder:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
-        words = [t.split() for t in texts]
+        words = [_split(t) for t in texts]
         self._learn([w for w in set(chain.from_iterable(words)) if w not in self.known])
         return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
 

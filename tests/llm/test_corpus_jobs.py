@@ -33,7 +33,7 @@ def prose(seed: int, words: int) -> str:
 
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "Hello, world!", "the the the the the", "x" * 3000, "=" * 700, "日本語 текст é🎉",
-             "<|endoftext|> <s> </s>", "tab\tand\r\nbreaks ", "it's 1234 dogs'll", prose(1, 3000)]
+             "<|endoftext|> <s> </s>", "tab\tand\r\nbreaks ", "it's 1234 dogs'll", prose(1, 3000), "control\x1ccharacters\x1f are\x85no\u3000space"]
 
 
 @pytest.fixture(scope="module")
