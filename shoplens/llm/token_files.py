@@ -26,7 +26,7 @@ ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 1000
 WORDS_PER_CALL = 200
-WORDS_KEPT = 300_000
+WORDS_KEPT = 1_000_000
 TEXTS_AT_ONCE = 500
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 WORD = re.compile(r"[\S\x1c-\x1f]+")
