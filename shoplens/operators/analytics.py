@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import month_start
+from shoplens.functions.dates import hour_number, month_start, utc_wall_time
 from shoplens.functions.money import AVERAGE_TYPE, MONEY_TYPE, average, money_sum, ratio
 from shoplens.functions.duckdb_sql import average_sql, cents, half_away_div, scaled
 from shoplens.operators.marts import FACTS_CTES_SQL, rfm_segments_sql, spend_totals, spend_totals_sql
@@ -280,7 +280,7 @@ def marketing_roas_daily(daily: DataFrame, spend: DataFrame) -> DataFrame:
 def fx_daily_ohlc(rates: DataFrame) -> DataFrame:
     """Daily open, high, low and close per stored currency pair (UTC days)."""
     order_key = F.struct("fetched_at", "id")
-    return (rates.groupBy("base_currency", "quote_currency", F.to_date("fetched_at").alias("rate_date"))
+    return (rates.groupBy("base_currency", "quote_currency", F.to_date(utc_wall_time("fetched_at")).alias("rate_date"))
             .agg(F.min_by("rate", order_key).alias("open_rate"), F.max("rate").alias("high_rate"),
                  F.min("rate").alias("low_rate"), F.max_by("rate", order_key).alias("close_rate"),
                  F.count("*").alias("observations")))
@@ -294,7 +294,7 @@ def rate_intervals(rates: DataFrame, base: str = "USD", quote: str = "NGN") -> D
     the first instant of the next day that has rates, from a window over one row per
     day. No window ever holds all of a pair's observations in one task."""
     pair = (rates.where((F.col("base_currency") == base) & (F.col("quote_currency") == quote))
-            .select(F.col("fetched_at").cast("timestamp_ntz").alias("valid_from"), "fetched_at", "id", "rate"))
+            .select(utc_wall_time("fetched_at").alias("valid_from"), "fetched_at", "id", "rate"))
     per_instant = (pair.groupBy("valid_from")
                    .agg(F.max_by(F.struct("fetched_at", "rate"), "id").alias("r"))
                    .select("valid_from", "r.fetched_at", "r.rate", F.to_date("valid_from").alias("_day")))
@@ -311,30 +311,29 @@ def as_of_rates(facts: DataFrame, intervals: DataFrame) -> DataFrame:
     """Attach to each order the interval whose [valid_from, valid_to) holds its time.
 
     The range condition is turned into an equi-join: every interval is listed once per
-    calendar day it overlaps, so an order only meets the few intervals of its own day.
-    The expanded list grows with rates plus days, not with orders."""
-    first_day = F.to_date("valid_from")
-    days = intervals.where(F.col("valid_to").isNotNull()).select(
-        "*", F.explode(F.sequence(first_day, F.to_date("valid_to"))).alias("_day"))
-    keyed = facts.withColumn("_day", F.to_date("order_date"))
-    matched = (keyed.join(days, (keyed["_day"] == days["_day"])
-                          & (keyed["order_date"] >= days["valid_from"])
-                          & (keyed["order_date"] < days["valid_to"]), "left")
-               .select(keyed["*"], days["fetched_at"].alias("_f1"), days["rate"].alias("_r1")))
+    clock hour it overlaps, so an order only meets the few intervals of its own hour.
+    The expanded list grows with rates plus hours, not with orders."""
+    hours = intervals.where(F.col("valid_to").isNotNull()).select(
+        "*", F.explode(F.sequence(hour_number("valid_from"), hour_number("valid_to"))).alias("_hour"))
+    keyed = facts.withColumn("_hour", hour_number("order_date"))
+    matched = (keyed.join(hours, (keyed["_hour"] == hours["_hour"])
+                          & (keyed["order_date"] >= hours["valid_from"])
+                          & (keyed["order_date"] < hours["valid_to"]), "left")
+               .select(keyed["*"], hours["fetched_at"].alias("_f1"), hours["rate"].alias("_r1")))
     # The open-ended interval (the latest rate) is one row: its three values are read as
     # scalars, so orders after it need no join at all.
-    # Times travel as epoch microseconds so no time zone is applied on the way.
+    # Times travel as text or epoch microseconds so no time zone is applied on the way.
     last = intervals.where(F.col("valid_to").isNull()).select(
-        F.unix_micros(F.col("valid_from").cast("timestamp")).alias("start"),
+        F.col("valid_from").cast("string").alias("start"),
         F.unix_micros("fetched_at").alias("fetched"), "rate").first()
     if last is None:
         f2, r2 = F.lit(None).cast("timestamp"), F.lit(None).cast("decimal(14,6)")
     else:
-        after = F.col("order_date") >= F.timestamp_micros(F.lit(last["start"])).cast("timestamp_ntz")
+        after = F.col("order_date") >= F.lit(last["start"]).cast("timestamp_ntz")
         f2 = F.when(after, F.timestamp_micros(F.lit(last["fetched"])))
         r2 = F.when(after, F.lit(last["rate"]).cast("decimal(14,6)"))
     return matched.select(
-        *[c for c in keyed.columns if c != "_day"],
+        *[c for c in keyed.columns if c != "_hour"],
         F.coalesce("_f1", f2).alias("rate_fetched_at"), F.coalesce("_r1", r2).alias("usd_rate"))
 
 

@@ -16,6 +16,7 @@ from the first payload not yet applied and applies every payload exactly once:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -192,7 +193,8 @@ def ingest_fx(spark: SparkSession, payloads: DataFrame, table_root: str, existin
     """Append one rate row per valid FX payload to the table at ``table_root``.
 
     ``existing`` is the table's base snapshot (None when the table is new). New ids are
-    above every stored id and ascend in (received_at, payload_id) order."""
+    above every stored id and ascend in (received_at, payload_id) order. Every run writes
+    its rejected payloads with their reasons to a folder of its own beside the table."""
     table = AppendTable(spark, table_root, existing)
     extracted_all = extract_rates(payloads, quote).persist(StorageLevel.MEMORY_AND_DISK)
     batches = 0
@@ -209,8 +211,10 @@ def ingest_fx(spark: SparkSession, payloads: DataFrame, table_root: str, existin
                                      keep=("payload_id",))
         table.append(rows)
         batches += 1
-    rejected = extracted_all.where(~F.col("valid")).select("payload_id", "reject_reason")
-    return FxRun(table=table.read(), rejected=rejected, batches=batches)
+    report = f"{table.root}/rejected_payloads/{uuid.uuid4().hex}"
+    extracted_all.where(~F.col("valid")).select("payload_id", "reject_reason").write.parquet(report)
+    extracted_all.unpersist()
+    return FxRun(table=table.read(), rejected=spark.read.parquet(report), batches=batches)
 
 
 # ------------------------------------------------------- runnable forms over a folder

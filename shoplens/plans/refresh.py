@@ -7,6 +7,7 @@ never see an empty, partial or mixed set of tables, and a failed run changes not
 
 from __future__ import annotations
 
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,8 +69,15 @@ def export_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
 
 def bulk_load(spark: SparkSession, csv_paths: dict[str, str], published_root: str) -> DataFrame:
     """Load the five shop tables from CSV exports and replace the published set only when
-    every table rule passes. Any line that does not parse fails the whole load."""
-    loaded = {t: read_csv(spark, csv_paths[t], t) for t in SHOP_TABLES}
+    every table rule passes. Any line that does not parse fails the whole load.
+
+    Each export is first copied to Parquet, which parses every field once, before any rule
+    is judged."""
+    loading = f"{published_root.rstrip('/')}/_loading/{uuid.uuid4().hex}"
+    loaded = {}
+    for t in SHOP_TABLES:
+        read_csv(spark, csv_paths[t], t).write.parquet(f"{loading}/{t}")
+        loaded[t] = spark.read.parquet(f"{loading}/{t}")
     return replace_tables(spark, loaded, published_root, count_column="rows_read")
 
 

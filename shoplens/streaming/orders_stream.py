@@ -42,6 +42,7 @@ DAILY_COLUMNS = ["order_date", "total_orders", "unique_customers", "order_value_
 HOURLY_COLUMNS = ["window_start", "orders", "order_value_ngn", "buyers"]
 # Stored orders and lines are partitioned by order_id // ORDER_RANGE.
 ORDER_RANGE = 1_000_000
+ROWS_PER_TASK = 1_000_000
 
 
 def envelope(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -72,17 +73,25 @@ def latest(deltas: DataFrame | None, key: list[str], columns: list[str]) -> Data
 class OrderFactsStream:
     """State and results of the incremental order facts.
 
-    Fact deltas are partitioned by order month (one file per month and batch), so
-    recomputing the daily and hourly rows of a batch reads only the months it touched. Every ``compact_every`` batches the latest row per
-    key is rewritten as a new base (also partitioned by day) and later reads combine that
-    base with the deltas written after it, so reads do not grow with the number of batches.
+    Fact deltas are partitioned by order month, so recomputing the daily and hourly rows of
+    a batch reads only the months it touched. Every ``compact_every`` batches the latest row
+    per key is rewritten as a new base (also partitioned by month) and later reads combine
+    that base with the deltas written after it, so reads do not grow with the number of
+    batches. A month of many rows is written by several tasks, ``rows_per_task`` each.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 20, order_range: int = ORDER_RANGE):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 20, order_range: int = ORDER_RANGE,
+                 rows_per_task: int = ROWS_PER_TASK):
         self.spark = spark
         self.root = root.rstrip("/")
         self.compact_every = compact_every
         self.order_range = order_range
+        self.rows_per_task = rows_per_task
+
+    def _write_by_month(self, facts: DataFrame, name: str, batch_id: int) -> None:
+        """Writes cached facts dealt by ranges of month and order id, however full a month is."""
+        tasks = facts.count() // self.rows_per_task + 1
+        write_batch(facts.repartitionByRange(tasks, "_month", "order_id"), self._part(name), batch_id, partition_by="_month")
 
     def _range(self, col: str = "order_id"):
         return F.floor(F.col(col) / F.lit(self.order_range)).cast("bigint")
@@ -106,7 +115,7 @@ class OrderFactsStream:
                  .join(touched, "order_id", "left_semi").drop("_range"))
         facts = (M.order_facts(orders.dropDuplicates(["order_id"]), lines)
                  .withColumn("_month", month_start("order_date")).withColumn("_batch", F.lit(batch_id)).cache())
-        write_batch(facts.repartition("_month"), self._part("facts"), batch_id, partition_by="_month")
+        self._write_by_month(facts, "facts", batch_id)
         # The days of one batch are few (a batch spans hours, late rows reach back weeks).
         days = [r["_day"] for r in facts.select(F.to_date("order_date").alias("_day")).distinct().collect()]
         current = self.facts(days)
@@ -141,14 +150,18 @@ class OrderFactsStream:
 
     def compact(self, batch_id: int) -> None:
         """Rewrite the latest row per key of facts, daily and hourly rows as new bases."""
-        for name, key, cols, part in (("facts", ["order_id"], FACT_COLUMNS, "_month"),
-                                      ("daily", ["order_date"], DAILY_COLUMNS, None),
-                                      ("hourly", ["window_start"], HOURLY_COLUMNS, None)):
+        for name, key, cols in (("facts", ["order_id"], FACT_COLUMNS), ("daily", ["order_date"], DAILY_COLUMNS),
+                                ("hourly", ["window_start"], HOURLY_COLUMNS)):
             current = self._latest(name, key, cols)
-            if current is not None:
-                out = current.withColumn("_batch", F.lit(batch_id))
-                write_batch(out.repartition(part) if part else out, self._part(f"{name}_base"), batch_id,
-                            partition_by=part)
+            if current is None:
+                continue
+            out = current.withColumn("_batch", F.lit(batch_id))
+            if name == "facts":
+                out = out.cache()
+                self._write_by_month(out, "facts_base", batch_id)
+                out.unpersist()
+            else:
+                write_batch(out, self._part(f"{name}_base"), batch_id)
 
     def facts(self, days: list | None = None) -> DataFrame:
         out = self._latest("facts", ["order_id"], FACT_COLUMNS, days)
@@ -167,9 +180,9 @@ class OrderFactsStream:
 
 def run_orders_stream(spark: SparkSession, location: str, work_root: str,
                       max_files_per_trigger: int | None = None, compact_every: int = 20,
-                      order_range: int = ORDER_RANGE) -> OrderFactsStream:
+                      order_range: int = ORDER_RANGE, rows_per_task: int = ROWS_PER_TASK) -> OrderFactsStream:
     """Process every order and line file present under ``location`` and stop."""
-    job = OrderFactsStream(spark, f"{work_root}/state", compact_every, order_range)
+    job = OrderFactsStream(spark, f"{work_root}/state", compact_every, order_range, rows_per_task)
     orders = table_stream(spark, location, "shop_orders", SCHEMAS["shop_orders"], max_files_per_trigger)
     lines = table_stream(spark, location, "order_items", SCHEMAS["order_items"], max_files_per_trigger)
     run_stream(envelope(orders, lines), job.handle, f"{work_root}/checkpoint")

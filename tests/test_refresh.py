@@ -104,6 +104,20 @@ def test_bulk_load_from_exports(spark):
     assert all(r["replaced"] and r["rows_read"] == 1 for r in out.values())
 
 
+def test_bulk_load_parses_every_column_before_judging(spark):
+    folder = scratch()
+    tables = _clean_tables(spark)
+    # made-up rows: a quantity that breaks a rule, and a payment time that is deliberately no time
+    tables["order_items"] = spark.createDataFrame([(1000, 100, 10, 0, D("25.50"))], SCHEMAS["order_items"])
+    paths = R.export_tables(tables, f"{folder}/exports")
+    os.mkdir(f"{folder}/payments")
+    with open(f"{folder}/payments/p.csv", "w") as fh:
+        fh.write("payment_id,order_id,method,amount,status,paid_at\n5,100,card,51.00,successful,NOT-A-TIME\n")
+    with pytest.raises(Exception, match="(?i)malformed|parse"):
+        R.bulk_load(spark, paths | {"payments": f"{folder}/payments"}, f"{folder}/published")
+    assert store.VersionedTable(spark, f"{folder}/published").current_version() is None
+
+
 def test_publish_replaces_and_daily_refresh_counts(spark, sf_small):
     root = scratch() + "/marts"
     raw = R.stage_all(spark, sf_small)

@@ -3,6 +3,7 @@ batch jobs on the same rows."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -88,7 +89,11 @@ def test_order_streams_with_compaction_equal_batch_results(spark, sf_small):
     lines = read_source(spark, sf_small, "order_items")
     split_into_files(orders, src, "shop_orders", 3, 11)
     split_into_files(lines, src, "order_items", 4, 12)
-    job = run_orders_stream(spark, src, scratch(), max_files_per_trigger=1, compact_every=2, order_range=300)
+    work = scratch()
+    job = run_orders_stream(spark, src, work, max_files_per_trigger=1, compact_every=2, order_range=300, rows_per_task=20)
+    written = [len(files) for path, _, names in os.walk(f"{work}/state/facts_base") if "_month=" in path
+               for files in [[n for n in names if n.startswith("part-")]]]
+    assert max(written) > 1  # several tasks share a busy month
     con = duck_views(sf_small)
     assert_same_rows(job.facts(), con, M.ORDER_FACTS_SQL)
     assert_same_rows(job.daily(), con, M.DAILY_REVENUE_SQL)
