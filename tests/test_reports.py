@@ -106,3 +106,22 @@ def test_checks_find_planted_violations(spark):
     assert lengths == [("1", 121)]
     nn = [(r["table_name"], r["column_name"], r["row_key"]) for r in QO.not_null_violations(tables).collect()]
     assert nn == [("shop_orders", "status", "2")]
+
+
+def test_rate_days_and_matches_are_utc_in_any_session_zone(spark):
+    # made-up rates around midnight UTC, and orders just before and after the second one
+    rates = spark.sql("""SELECT id, 'USD' AS base_currency, 'NGN' AS quote_currency, CAST(rate AS DECIMAL(14,6)) AS rate,
+                                timestamp_seconds(at) AS fetched_at
+                         FROM VALUES (1, 1500, 1767225540), (2, 1600, 1767225660), (3, 1700, 1767312000) AS t(id, rate, at)""")
+    facts = spark.sql("""SELECT order_id, CAST(at AS TIMESTAMP_NTZ) AS order_date, CAST(3000 AS DECIMAL(20,2)) AS order_total_ngn
+                         FROM VALUES (1, '2026-01-01 00:00:30'), (2, '2026-01-01 00:01:00'), (3, '2026-01-05 12:00:00'),
+                                     (4, '2025-12-01 00:00:00') AS t(order_id, at)""")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        days = {str(r["rate_date"]): r["observations"] for r in AO.fx_daily_ohlc(rates).collect()}
+        used = {r["order_id"]: r["usd_rate"] and int(r["usd_rate"]) for r in AO.orders_in_usd(facts, rates).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert days == {"2025-12-31": 1, "2026-01-01": 1, "2026-01-02": 1}
+    assert used == {1: 1500, 2: 1600, 3: 1700, 4: None}
