@@ -1,15 +1,20 @@
-"""Repeated runs of lines removed by winnowing over line hashes.
-
-A line is a stretch of text up to a line break or the end of a sentence. Two consecutive lines
-make a pair, and of every ``WINDOW`` consecutive pairs the one with the smallest hash is
-selected. The selection depends on the lines alone, so any run of ``WINDOW + 1`` or more lines
-that occurs twice has a selected pair at the same place in both copies. Selected pairs are
-joined with their first occurrence, each match is extended over the lines before and after it
-that agree too, and all lines of later copies are deleted.
-
-Only selected pairs that occur more than once travel with their surroundings, and the first
-occurrence of a pair is a grouped minimum, so a passage that a third of all documents share is
-reduced before it is shuffled and its copies are spread over tasks.
+"""Repeated passages removed by comparing the shortest telling runs of lines of every document.
+
+A line is a stretch of text up to a line break or the end of a sentence; a line of
+``LONG_LINE`` characters or more is cut further, after words that depend on the text alone, so
+that a passage in the middle of it is cut alike wherever it stands. A run of lines is telling
+when it is too long to repeat by chance: one line of ``LINE_CHARS`` characters, or less than
+``RUN_LINES`` lines of ``RUN_CHARS`` together. Parts of a long line count a
+quarter, as phrases repeat more easily than sentences. From each line the shortest telling run
+that starts there and the shortest that ends there are compared with those of all documents,
+and the lines of later copies are deleted.
+
+Every telling run that occurs twice is deleted whole: the shortest run from one of its lines
+either ends inside it, or the shortest run up to its last line holds that line.
+
+Only hashes of runs are shuffled, and the first occurrence of a run is a grouped minimum, so a
+passage that a third of all documents share is reduced before it is shuffled and its copies are
+spread over tasks.
 """
 
 from __future__ import annotations
@@ -17,15 +22,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
-WINDOW = 3
-# Pairs of very short lines repeat by chance; they are no evidence of a copy.
-PAIR_CHARS = 40
+LINE_END = r"(?<=\n)(?![\r\n])|(?<=[.!?] )(?!\s)"
+# After some word endings, all words outside the Latin script, and between equal words.
+PART_END = r"(?<=[,;:0-9dgkmpuyz] )|(?<=[^\x00-\x{24F}] )|(?<=[。，、！？；])|(?<= )(?=(\S+) \1 )"
+LONG_LINE = 150
+LINE_CHARS = 80
+RUN_CHARS = 40
+RUN_LINES = 12
 
 
 def _lines(text: Column) -> Column:
-    """The lines of a text, which put together again give the text; one empty line for NULL."""
-    return F.split(F.coalesce(text, F.lit("")), LINE_END)
+    """(line, weight) for the lines of a text, which put together again give the text; one
+    empty line for NULL."""
+    def cut(line: Column) -> Column:
+        parts = F.transform(F.split(line, PART_END), lambda part: F.struct(part.alias("line"), (F.length(part) / 4).cast("int").alias("weight")))
+        return F.when(F.length(line) >= LONG_LINE, parts).otherwise(F.array(F.struct(line.alias("line"), F.length(line).alias("weight"))))
+
+    return F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), LINE_END), cut))
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -33,69 +46,46 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("twin"), F.col(text_col).alias("text"))
 
 
-def _selected_pairs(docs: DataFrame) -> DataFrame:
-    """(pair, id, twin, at, before, after): window minima with the hashes of lines around them."""
-    lines = F.col("lines")
-    hashed = docs.select("id", "twin", _lines(F.col("text")).alias("lines")).where(F.size("lines") > 1).select(
-        "id", "twin", F.transform(lines, lambda line: F.xxhash64(F.rtrim(line))).alias("hashes"),
-        F.transform(lines, F.length).alias("sizes"))
-    pairs = F.transform(F.slice("hashes", 1, F.size("hashes") - 1), lambda h, i: F.xxhash64(h, F.get("hashes", i + 1)))
-    paired = hashed.select("*", pairs.alias("pairs"))
-
-    def least_in_a_window(pair: Column, i: Column) -> Column:
-        # Among the pairs around i, those smaller than it leave a gap of a whole window.
-        last = F.size("pairs") - 1
-        kept = [F.lit(False)]
-        for first in range(1 - WINDOW, 1):
-            others = [j for j in range(first, first + WINDOW) if j]
-            inside = (i + first >= 0) & (i + (first + WINDOW - 1) <= last)
-            kept.append(inside & _all(pair <= F.get("pairs", i + j) for j in others))
-        whole = F.size("pairs") < WINDOW
-        long_enough = F.get("sizes", i) + F.get("sizes", i + 1) >= PAIR_CHARS
-        return long_enough & (whole | _any(kept))
-
-    places = F.filter(F.sequence(F.lit(0), F.size("pairs") - 1), lambda i: least_in_a_window(F.get("pairs", i), i))
-    return paired.select("id", "twin", "hashes", "pairs", F.explode(places).alias("at")).select(
-        F.get("pairs", F.col("at")).alias("pair"), "id", "twin", "at",
-        F.reverse(F.slice("hashes", F.greatest(F.col("at") - WINDOW + 1, F.lit(1)), F.least(F.col("at"), F.lit(WINDOW)))).alias("before"),
-        F.slice("hashes", F.col("at") + 3, F.lit(WINDOW)).alias("after"))
-
+def _lines_needed(i: Column, step: int) -> Column:
+    """How many lines from line ``i`` on (or back, with step -1) make a telling run; else NULL."""
+    def weight(n: int) -> Column:
+        at = i + step * n
+        return F.when(at >= 0, F.get("weights", at))
 
-def _all(tests) -> Column:
-    out = F.lit(True)
-    for test in tests:
-        out = out & test
-    return out
+    total = weight(0)
+    needed = F.when(total >= LINE_CHARS, 1)
+    for n in range(2, RUN_LINES):
+        total = total + weight(n - 1)
+        needed = needed.when(total >= RUN_CHARS, n)
+    return needed
 
 
-def _any(tests) -> Column:
-    out = F.lit(False)
-    for test in tests:
-        out = out | test
-    return out
+def _runs(docs: DataFrame) -> DataFrame:
+    """(run, id, twin, at, n): hashes of the shortest telling runs, their first line and length."""
+    hashed = docs.select("id", "twin", _lines(F.col("text")).alias("lines")).select(
+        "id", "twin", F.transform("lines", lambda line: F.xxhash64(F.rtrim(line["line"]))).alias("hashes"),
+        F.col("lines.weight").alias("weights"))
 
+    def runs_at(i: Column) -> Column:  # first line and length in one number
+        ahead, back = _lines_needed(i, 1), _lines_needed(i, -1)
+        return F.array(i * 16 + ahead, (i - back + 1) * 16 + back)
 
-def _agreeing(one: str, other: str) -> Column:
-    """How many leading entries two arrays have in common."""
-    equal = F.zip_with(one, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    first_other = F.array_position(equal, False).cast("int")
-    return F.when(first_other == 0, F.size(equal)).otherwise(first_other - 1)
+    runs = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.size("weights") - 1), runs_at)))
+    at, n = F.floor(F.col("found") / 16).cast("int"), F.col("found") % 16
+    return hashed.select("id", "twin", "hashes", F.explode(runs).alias("found")).where("found IS NOT NULL").select(
+        F.xxhash64(F.slice("hashes", at + 1, n)).alias("run"), "id", "twin", at.alias("at"), n.alias("n"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, twin, lines): for documents with lines to delete, their positions from 0."""
-    selected = _selected_pairs(_keyed(docs, id_col, text_col))
-    repeated = selected.groupBy("pair").agg(F.count("*").alias("n")).where("n > 1").select("pair")
-    copies = selected.join(repeated, "pair")
-    first = copies.groupBy("pair").agg(F.min(F.struct("id", "twin", "at", "before", "after")).alias("first"))
-    later = copies.join(first, "pair").where(
-        F.struct("id", "twin", "at") > F.struct("first.id", "first.twin", "first.at"))
+    runs = _runs(_keyed(docs, id_col, text_col))
+    first = (runs.groupBy("run").agg(F.count("*").alias("copies"), F.min(F.struct("id", "twin", "at")).alias("first"))
+             .where("copies > 1").select("run", "first"))
+    later = runs.join(first, "run").where(F.struct("id", "twin", "at") > F.col("first"))
     same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("twin") == F.col("first.twin"))
-    start = F.col("at") - _agreeing("before", "first.before")
     # Within one document a copy may touch its original, whose own lines stay.
-    start = F.when(same, F.greatest(start, F.least("at", F.col("first.at") + 2))).otherwise(start)
-    end = F.col("at") + 1 + _agreeing("after", "first.after")
-    return (later.select("id", "twin", F.explode(F.sequence(start, end)).alias("line")).distinct()
+    start = F.when(same, F.greatest("at", F.col("first.at") + F.col("n"))).otherwise(F.col("at"))
+    return (later.select("id", "twin", F.explode(F.sequence(start, F.col("at") + F.col("n") - 1)).alias("line")).distinct()
             .groupBy("id", "twin").agg(F.collect_list("line").alias("lines")))
 
 
@@ -111,7 +101,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     text = F.col(text_col)
     joined = docs.join(gone, docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_twin")), "left")
     lines = F.transform(F.array(_lines(text)), lambda ls: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(ls) - 1), "_gone"), lambda i: F.get(ls, i)), ""))
+        F.array_except(F.sequence(F.lit(0), F.size(ls) - 1), "_gone"), lambda i: F.get(ls, i)["line"]), ""))
     kept = F.when(F.col("_gone").isNull(), text).otherwise(F.element_at(lines, 1))
     others = [F.col(f"`{c}`") if c != text_col else kept.alias(text_col) for c in docs.columns if c != "removed_lines"]
     return joined.select(*others, F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("removed_lines"))

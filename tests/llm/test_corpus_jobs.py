@@ -162,6 +162,26 @@ def test_repeated_passages_are_deleted_from_later_documents(spark, odd):
     assert all(rows[i]["text"] == t for i, t in enumerate(ODD_TEXTS))
 
 
+def without_repeats(spark, texts):
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    return [r["text"] for r in line_dedup.remove_repeated_lines(docs).orderBy("doc_id").collect()]
+
+
+def test_a_repeated_long_line_is_deleted_without_its_neighbours(spark):
+    line = f"{prose(31, 60)}.\n"
+    texts = [f"{prose(i, 12)}.\n{line}{prose(40 + i, 12)}." for i in range(3)]
+    assert without_repeats(spark, texts) == [texts[0], *(t.replace(line, "") for t in texts[1:])]
+
+
+def test_a_repeated_passage_inside_a_longer_line_is_deleted(spark):
+    passage = prose(32, 120)
+    texts = [f"{prose(i, 40)} {passage} {prose(40 + i, 40)}" for i in range(3)]
+    first, *later = without_repeats(spark, texts)
+    assert first == texts[0]
+    for i, text in enumerate(later, 1):
+        assert " ".join(passage.split()[50:70]) not in text and prose(i, 38)[:150] in text
+
+
 def test_leaks_are_found_also_when_slightly_changed(spark, odd):
     items = [(i, prose(70 + i, 15 + i)) for i in range(40)] + [(98, None), (99, "two words")]
     changed = items[30][1].split()
