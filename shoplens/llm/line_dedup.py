@@ -3,8 +3,8 @@
 A line is a stretch of text up to a line break or the end of a sentence; a line of
 ``LONG_LINE`` characters or more is cut further, after words that depend on the text alone, so
 that a passage in the middle of it is cut alike wherever it stands. A run of lines is telling
-when it is too long to repeat by chance: one line of ``LINE_CHARS`` characters, or less than
-``RUN_LINES`` lines of ``RUN_CHARS`` together. Parts of a long line count a
+when it is too long to repeat by chance: one line of ``LINE_CHARS`` characters, several of
+``RUN_CHARS`` together, or ``RUN_LINES`` lines of any length. Parts of a long line count a
 quarter, as phrases repeat more easily than sentences. From each line the shortest telling run
 that starts there and the shortest that ends there are compared with those of all documents,
 and the lines of later copies are deleted.
@@ -57,7 +57,7 @@ def _lines_needed(i: Column, step: int) -> Column:
     for n in range(2, RUN_LINES):
         total = total + weight(n - 1)
         needed = needed.when(total >= RUN_CHARS, n)
-    return needed
+    return needed.when(weight(RUN_LINES - 1).isNotNull(), RUN_LINES)
 
 
 def _runs(docs: DataFrame) -> DataFrame:

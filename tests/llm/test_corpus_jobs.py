@@ -182,6 +182,12 @@ def test_a_repeated_passage_inside_a_longer_line_is_deleted(spark):
         assert " ".join(passage.split()[50:70]) not in text and prose(i, 38)[:150] in text
 
 
+def test_repeated_very_short_lines_are_deleted_as_a_run(spark):
+    menu = "".join(f"{a}{b}\n" for a in "abcde" for b in "xyz")
+    texts = [f"{prose(i, 12)}.\n{menu}{prose(40 + i, 12)}." for i in range(2)] + ["ax\nay\naz\n"]
+    assert without_repeats(spark, texts) == [texts[0], texts[1].replace(menu, ""), texts[2]]
+
+
 def test_leaks_are_found_also_when_slightly_changed(spark, odd):
     items = [(i, prose(70 + i, 15 + i)) for i in range(40)] + [(98, None), (99, "two words")]
     changed = items[30][1].split()
