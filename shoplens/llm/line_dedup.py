@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 LINE_END = r"(?<=\n)(?![\r\n])|(?<=[.!?] )(?!\s)"
 # After some word endings, all words outside the Latin script, and between equal words.
 PART_END = r"(?<=[,;:0-9dgkmpuyz] )|(?<=[^\x00-\x{24F}] )|(?<=[。，、！？；])|(?<= )(?=(\S+) \1 )"
+WHITE_SPACE = " \t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\xa0  　"
 LONG_LINE = 150
 LINE_CHARS = 80
 RUN_CHARS = 40
@@ -63,7 +64,7 @@ def _lines_needed(i: Column, step: int) -> Column:
 def _runs(docs: DataFrame) -> DataFrame:
     """(run, id, twin, at, n): hashes of the shortest telling runs, their first line and length."""
     hashed = docs.select("id", "twin", _lines(F.col("text")).alias("lines")).select(
-        "id", "twin", F.transform("lines", lambda line: F.xxhash64(F.rtrim(line["line"]))).alias("hashes"),
+        "id", "twin", F.transform("lines", lambda line: F.xxhash64(F.trim(line["line"], F.lit(WHITE_SPACE)))).alias("hashes"),
         F.col("lines.weight").alias("weights"))
 
     def runs_at(i: Column) -> Column:  # first line and length in one number

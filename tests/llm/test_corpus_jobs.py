@@ -188,6 +188,12 @@ def test_repeated_very_short_lines_are_deleted_as_a_run(spark):
     assert without_repeats(spark, texts) == [texts[0], texts[1].replace(menu, ""), texts[2]]
 
 
+def test_lines_are_equal_whatever_white_space_ends_them(spark):
+    line = f"{prose(33, 14)}."
+    texts = [f"{line}\r\n{prose(1, 12)}.", f"{prose(2, 12)}.\n{line}", f"{prose(3, 12)}.\n{line} {prose(4, 12)}."]
+    assert without_repeats(spark, texts) == [texts[0], texts[1].replace(line, ""), texts[2].replace(f"{line} ", "")]
+
+
 def test_leaks_are_found_also_when_slightly_changed(spark, odd):
     items = [(i, prose(70 + i, 15 + i)) for i in range(40)] + [(98, None), (99, "two words")]
     changed = items[30][1].split()
