@@ -1,7 +1,8 @@
 """License notices found by an exact set-similarity join of text blocks with templates.
 
-A block is a line of text. It matches a template when it holds at least a given share of the
-template's distinct words. Candidates come from a join on words in one global order, rarest
+A block is a line of text or, as notices are often wrapped, a run of words across line breaks that
+is two to four times as long as the template. It matches a template when it holds at least a
+given share of the template's distinct words. Candidates come from a join on words in one global order, rarest
 first as counted over all documents: a matching pair must share a word among the first few of
 each side (prefix filter), the block must have enough template words at all (length filter),
 and what can still follow a shared word must suffice (positional filter). The overlap of each
@@ -64,11 +65,14 @@ def _phrases_of(text: Column) -> list[Column]:
 
 
 def matching_blocks(docs: DataFrame, templates=TEMPLATES, containment: float = 0.8) -> DataFrame:
-    """(id, twin, label, containment) for each line of ``docs`` (id, twin, text) that holds at
+    """(id, twin, label, containment) for each block of ``docs`` (id, twin, text) that holds at
     least the given share of a template's distinct words."""
     spark = docs.sparkSession
     given = spark.createDataFrame([(i, label, text) for i, (label, text) in enumerate(templates)], "template int, label string, text string")
-    bags = {r["template"]: (r["label"], r["words"]) for r in given.select("template", "label", F.array_distinct(_words(F.col("text"))).alias("words")).collect()}
+    read = given.select("template", "label", _words(F.col("text")).alias("all")).select("*", F.array_distinct("all").alias("words")).collect()
+    bags = {r["template"]: (r["label"], r["words"]) for r in read}
+    # Runs of twice this many words, one starting every so many, hold any stretch as long as the template.
+    spans = {r["template"]: 1 << (len(r["all"]) - 1).bit_length() for r in read}
     vocabulary = sorted({w for _, words in bags.values() for w in words})
     needed = {t: math.ceil(containment * len(words) - 1e-9) for t, (_, words) in bags.items()}
 
@@ -80,19 +84,26 @@ def matching_blocks(docs: DataFrame, templates=TEMPLATES, containment: float = 0
     rows = []
     for template, (label, words) in bags.items():
         ranked = [w for w in order if w in set(words)]
-        rows += [(w, i, template, label, ranked, needed[template]) for i, w in enumerate(ranked[:len(ranked) - needed[template] + 1])]
-    prefixes = spark.createDataFrame(rows, "word string, place int, template int, label string, words array<string>, needed int")
+        rows += [(w, i, template, label, ranked, needed[template], spans[template]) for i, w in enumerate(ranked[:len(ranked) - needed[template] + 1])]
+    prefixes = spark.createDataFrame(rows, "word string, place int, template int, label string, words array<string>, needed int, span int")
 
-    # A line without any template's first words matches none, so most texts end here.
+    # A block without any template's first words matches none, so most texts end here.
     rare = sorted({r[0] for r in rows})
     held = F.col("text").rlike("(?i)(?<!{0})(?:{1})(?!{0})".format(WORD, "|".join(rare)))
-    lines = docs.where(held).select("id", "twin", F.explode(F.split("text", "\n")).alias("line"))
-    blocks = lines.select("id", "twin", F.array_intersect(F.array(*map(F.lit, order)), _words(F.col("line"))).alias("block")).where(
+    lines = F.transform(F.split("text", "\n"), lambda line: F.struct(F.lit(0).alias("of_span"), _words(line).alias("held")))
+
+    def runs(span: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size("all"), F.lit(1)), F.lit(span))
+        return F.transform(starts, lambda i: F.struct(F.lit(span).alias("of_span"), F.slice("all", i, 2 * span).alias("held")))
+
+    pieces = docs.where(held).select("id", "twin", "text", _words(F.col("text")).alias("all")).select(
+        "id", "twin", F.explode(F.concat(lines, *map(runs, sorted(set(spans.values()))))).alias("piece"))
+    blocks = pieces.select("id", "twin", "piece.of_span", F.array_intersect(F.array(*map(F.lit, order)), F.col("piece.held")).alias("block")).where(
         F.size("block") >= min(needed.values()))
-    tokens = blocks.select("id", "twin", "block", F.posexplode("block").alias("at", "word"))
+    tokens = blocks.select("id", "twin", "of_span", "block", F.posexplode("block").alias("at", "word"))
     size = F.size("block")
     pairs = tokens.join(prefixes, "word").where(
-        (size >= F.col("needed")) & (F.col("at") <= size - F.col("needed"))
+        F.col("of_span").isin(F.lit(0), F.col("span")) & (size >= F.col("needed")) & (F.col("at") <= size - F.col("needed"))
         & (1 + F.least(size - F.col("at"), F.size("words") - F.col("place")) - 1 >= F.col("needed")))
     overlap = F.size(F.array_intersect("block", "words"))
     return pairs.where(overlap >= F.col("needed")).select("id", "twin", "label", (overlap / F.size("words")).alias("containment"))

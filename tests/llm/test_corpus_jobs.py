@@ -152,6 +152,14 @@ def test_license_phrases_and_templates(spark):
     assert (rows[5]["first_word"], rows[5]["base_labels"]) == (2, "gpl")
 
 
+def test_license_notices_wrapped_over_lines(spark):
+    texts = ["# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+             "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software", f"MIT {prose(1, 9)}\n{prose(2, 9)} license"]
+    docs = spark.createDataFrame([(i, f"{prose(i, 45)}\n{t}", None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    rows = license_scan.scan_licenses(docs).orderBy("doc_id").collect()
+    assert [(r["labels"], r["score"]) for r in rows] == [("bsd", 1.0), ("mit", 1.0), ("", 0.0)]
+
+
 def test_repeated_passages_are_deleted_from_later_documents(spark, odd):
     passage = " ".join(f"{prose(50 + i, 9).capitalize()}." for i in range(7))
     docs = spark.createDataFrame([(100 + i, f"{prose(i, 30)}. {passage} {prose(900 + i, 30)}", None, None, None) for i in range(5)], SCHEMA)
