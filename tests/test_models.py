@@ -212,6 +212,15 @@ def test_demand_forecast_beats_zero_forecast_on_held_out_weeks(spark, sf_medium)
     assert forecast.groupBy("product_id").count().where("count != 8").count() == 0
 
 
+def test_demand_forecast_knows_the_season_of_the_year_before(spark):
+    # Made-up sales: 10 units a week, 60 in November and December.
+    days = [dt.date(2024, 1, 1) + dt.timedelta(weeks=w) for w in range(105)]
+    rows = [(i, dt.datetime(d.year, d.month, d.day), 1, 60 if d.month > 10 else 10) for i, d in enumerate(days)]
+    sales = spark.createDataFrame(rows, "order_id long, order_date timestamp, product_id long, quantity int")
+    forecast = ML.demand_forecast(sales.drop("order_date"), sales, sales, last_week=days[-1]).where("weeks_ahead > 3")
+    assert forecast.agg(F.avg("forecast_units")).first()[0] < 30
+
+
 def test_generated_lines_obey_their_laws(spark, sf_small):
     orders = read_source(spark, sf_small, "shop_orders")
     products = read_source(spark, sf_small, "products").where("price >= 0")
