@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 LINE_END = r"(?<=\n)(?![\r\n])|(?<=[.!?] )(?!\s)"
 # After some word endings, all words outside the Latin script, and between equal words.
 PART_END = r"(?<=[,;:0-9dgkmpuyz] )|(?<=[^\x00-\x{24F}] )|(?<=[。，、！？；])|(?<= )(?=(\S+) \1 )"
-WHITE_SPACE = " \t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\xa0  　"
+WHITE_SPACE = (" \t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 LONG_LINE = 150
 LINE_CHARS = 80
 RUN_CHARS = 40
