@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (byte_bpe, decontaminate, license_scan, line_dedup, quality_model, quality_rules, simhash,
-                          token_counts, token_files, toxicity)
+from shoplens.llm import (byte_bpe, conversation_repair, decontaminate, license_scan, line_dedup, periodic_runs, quality_model,
+                          quality_rules, secret_scan, simhash, token_counts, token_files, toxicity)
 from shoplens.session import new_run_folder
 from shoplens.sources.tables import table_path
 
@@ -88,3 +89,35 @@ def without_repeated_lines(spark: SparkSession, location: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item, the place and the similarity."""
     return decontaminate.find_leaks(_read(spark, location, "documents"), _read(spark, location, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, location: str) -> DataFrame:
+    """Secrets in every document: how many of each base kind, and where all of them stand."""
+    found = secret_scan.find_secrets(_read(spark, location, "documents").select("doc_id", "text")).select("doc_id", "secrets")
+    base = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def spans(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *[F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(spans(F.filter("secrets", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"), spans(F.col("secrets")).alias("spans"))
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Per document the number of periodic runs, the strongest one, and digests of all runs and of
+    the text with one period left of each."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.*",
+        F.expr("1000 * strongest.length DIV strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def conversation_report(conversations: DataFrame, ids: DataFrame) -> DataFrame:
+    """The repair report of every conversation in ``ids``; those without turns have nothing to repair."""
+    report = conversation_repair.repair_report(conversations)
+    nothing = {c: 0 for c, kind in report.dtypes if kind == "bigint" and c != "conv_id"}
+    return (ids.select("conv_id").distinct().join(report, "conv_id", "left")
+            .fillna(nothing | {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}))
