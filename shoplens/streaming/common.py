@@ -50,26 +50,19 @@ def batch_folders(spark: SparkSession, root: str) -> list[str]:
     return [f"{root}/{n}" for n in names if store.exists(spark, f"{root}/{n}/{store.MARKER}")]
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``root`` and mark them committed."""
     path = f"{root}/batch={batch_id:09d}"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    df.write.mode("overwrite").parquet(path)
     store.write_marker(df.sparkSession, path, df.schema.json())
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """One scan over the rows of all committed batches; None before the first.
+
+    The schema comes from the commit marker, so a batch without rows reads as an empty part."""
     paths = batch_folders(spark, root)
     if not paths:
-        return None if schema is None else spark.createDataFrame([], schema)
-    return read_folders(spark, root, paths)
-
-
-def read_folders(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
-    """One scan over the given batch folders of ``root`` (their ``batch=`` names are
-    folder names, not data). The schema comes from the commit marker, so a batch that
-    wrote no rows still reads as an empty part."""
+        return None
     schema = T.StructType.fromJson(json.loads(store.read_marker(spark, paths[-1])))
-    return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+    return spark.read.schema(schema).parquet(*paths).select(*schema.names)

@@ -4,18 +4,15 @@ Orders and order lines arrive as two file streams, unioned into one envelope str
 a single micro-batch sees both kinds. A line may arrive before or long after its order,
 and a line may be delivered twice at any time. Each micro-batch:
 
-1. stores its raw orders and lines in per-batch folders (the durable state), partitioned by
-   order-id range, so later batches read only the ranges they touch;
-2. finds the touched orders (orders in the batch, and orders of lines in the batch) and
-   recomputes their facts from every stored order row and distinct stored line of those
-   orders only, with the same model code as the batch facts;
-3. appends the recomputed facts as a delta tagged with the batch id and partitioned by
-   order month, and recomputes the daily and hourly rows of the days and hours those
-   orders fall in, reading only the months that hold them.
-
-The current facts (and daily and hourly rows) are the latest delta per key, read with a
-grouped ``max_by`` on the batch id. Values never depend on arrival order, late rows
-update their own day, and a replayed batch overwrites its own folders.
+1. adds its orders and lines to the stored ones, which are kept by range of order ids;
+2. recomputes the facts of the touched orders from the stored rows of their ranges, with the
+   same model code as the batch facts, and adds them to the facts, kept by month;
+3. recomputes the daily or hourly rows of the days and hours those orders fall in, reading only
+   the months that hold them.
+
+Every table is a ``PartedTable``: a batch changes only the id ranges and months it touches, and
+only those are ever compacted. Values never depend on arrival order, late rows update their own
+day, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -28,19 +25,17 @@ from shoplens.functions.money import money_sum
 from shoplens.operators import marts as M
 from shoplens.operators.marts import FACTS_CTES_SQL
 from shoplens.sources.schemas import SCHEMAS
-from shoplens.streaming.common import (batch_folders, read_batches, read_folders, run_stream, table_stream,
-                                       write_batch)
+from shoplens.sources.store import PartedTable, newest
+from shoplens.streaming.common import run_stream, table_stream
 
 ORDER_COLUMNS = SCHEMAS["shop_orders"].fieldNames()
 LINE_COLUMNS = SCHEMAS["order_items"].fieldNames()
-ENVELOPE = ["kind", "order_id", "customer_id", "order_date", "status", "order_item_id", "product_id",
-            "quantity", "unit_price"]
 FACT_COLUMNS = ["order_id", "customer_id", "order_date", "status", "order_total_ngn", "total_items",
                 "distinct_products"]
 DAILY_COLUMNS = ["order_date", "total_orders", "unique_customers", "order_value_ngn", "average_order_value_ngn",
                  "total_items"]
 HOURLY_COLUMNS = ["window_start", "orders", "order_value_ngn", "buyers"]
-# Stored orders and lines are partitioned by order_id // ORDER_RANGE.
+# Stored orders and lines are kept by order_id // ORDER_RANGE.
 ORDER_RANGE = 1_000_000
 ROWS_PER_TASK = 1_000_000
 
@@ -62,127 +57,67 @@ def hourly_orders(facts: DataFrame) -> DataFrame:
                  F.count_distinct("customer_id").alias("buyers")))
 
 
-def latest(deltas: DataFrame | None, key: list[str], columns: list[str]) -> DataFrame | None:
-    """The newest delta row per key (by batch id)."""
-    if deltas is None:
-        return None
-    return (deltas.groupBy(*key).agg(F.max_by(F.struct(*columns), "_batch").alias("_v"))
-            .select("_v.*"))
-
-
 class OrderFactsStream:
     """State and results of the incremental order facts.
 
-    Fact deltas are partitioned by order month, so recomputing the daily and hourly rows of
-    a batch reads only the months it touched. Every ``compact_every`` batches the latest row
-    per key is rewritten as a new base (also partitioned by month) and later reads combine
-    that base with the deltas written after it, so reads do not grow with the number of
-    batches. A month of many rows is written by several tasks, ``rows_per_task`` each.
+    ``reports`` names the reports kept beside the facts: "daily", "hourly" or both. A month of
+    many facts is written by several tasks, ``rows_per_task`` each.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 20, order_range: int = ORDER_RANGE,
-                 rows_per_task: int = ROWS_PER_TASK):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.compact_every = compact_every
-        self.order_range = order_range
-        self.rows_per_task = rows_per_task
-
-    def _write_by_month(self, facts: DataFrame, name: str, batch_id: int) -> None:
-        """Writes cached facts dealt by ranges of month and order id, however full a month is."""
-        tasks = facts.count() // self.rows_per_task + 1
-        write_batch(facts.repartitionByRange(tasks, "_month", "order_id"), self._part(name), batch_id, partition_by="_month")
-
-    def _range(self, col: str = "order_id"):
-        return F.floor(F.col(col) / F.lit(self.order_range)).cast("bigint")
+    def __init__(self, spark: SparkSession, root: str, files_per_part: int = 20, order_range: int = ORDER_RANGE,
+                 rows_per_task: int = ROWS_PER_TASK, reports: tuple[str, ...] = ("daily", "hourly")):
+        def table(name: str, part, merge) -> PartedTable:
+            return PartedTable(spark, f"{root.rstrip('/')}/{name}", part, merge, files_per_part)
 
-    def _part(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        ids = F.floor(F.col("order_id") / F.lit(order_range)).cast("bigint")
+        self.spark, self.rows_per_task, self.reports = spark, rows_per_task, reports
+        self.orders = table("orders", ids, lambda rows: rows.dropDuplicates(["order_id"]))
+        self.lines = table("lines", ids, lambda rows: rows.distinct())
+        self.fact_rows = table("facts", month_start("order_date"), newest(["order_id"], "_batch"))
+        self.daily_rows = table("daily", month_start("order_date"), newest(["order_date"], "_batch"))
+        self.hourly_rows = table("hourly", month_start("window_start"), newest(["window_start"], "_batch"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("_range", self._range()).cache()
-        write_batch(batch.where("kind = 'order'").select(*ORDER_COLUMNS, "_range"), self._part("orders"), batch_id,
-                    partition_by="_range")
-        write_batch(batch.where("kind = 'line'").select(*LINE_COLUMNS, "_range"), self._part("lines"), batch_id,
-                    partition_by="_range")
+        batch = batch.cache()
+        ranges = {*self.orders.write(batch.where("kind = 'order'").select(*ORDER_COLUMNS), batch_id),
+                  *self.lines.write(batch.where("kind = 'line'").select(*LINE_COLUMNS), batch_id)}
         touched = batch.select("order_id").distinct()
-        # Order ids rise with time, so a batch touches few id ranges (new orders and late
-        # rows of recent ones); only those ranges of the stored state are read.
-        ranges = [r["_range"] for r in batch.select("_range").distinct().collect()]
-        orders = (read_batches(self.spark, self._part("orders")).where(F.col("_range").isin(ranges))
-                  .join(touched, "order_id", "left_semi").drop("_range"))
-        lines = (read_batches(self.spark, self._part("lines")).where(F.col("_range").isin(ranges))
-                 .join(touched, "order_id", "left_semi").drop("_range"))
-        facts = (M.order_facts(orders.dropDuplicates(["order_id"]), lines)
-                 .withColumn("_month", month_start("order_date")).withColumn("_batch", F.lit(batch_id)).cache())
-        self._write_by_month(facts, "facts", batch_id)
-        # The days of one batch are few (a batch spans hours, late rows reach back weeks).
-        days = [r["_day"] for r in facts.select(F.to_date("order_date").alias("_day")).distinct().collect()]
-        current = self.facts(days)
-        hours = facts.select(F.date_trunc("hour", "order_date").cast("timestamp_ntz").alias("_hour")).distinct()
-        hour_facts = current.join(hours, F.date_trunc("hour", current["order_date"]).cast("timestamp_ntz")
-                                  == hours["_hour"], "left_semi")
-        write_batch(M.daily_revenue(current).withColumn("_batch", F.lit(batch_id)), self._part("daily"), batch_id)
-        write_batch(hourly_orders(hour_facts).withColumn("_batch", F.lit(batch_id)), self._part("hourly"), batch_id)
+        orders = self.orders.read(ranges).join(touched, "order_id", "left_semi")
+        lines = self.lines.read(ranges).join(touched, "order_id", "left_semi")
+        facts = M.order_facts(orders, lines).withColumn("_batch", F.lit(batch_id)).cache()
+        tasks = facts.count() // self.rows_per_task + 1
+        months = self.fact_rows.write(facts.repartitionByRange(tasks, month_start("order_date"), "order_id"), batch_id)
+        if self.reports:
+            changed = facts.select(F.to_date("order_date").alias("_day")).distinct()
+            current = self.fact_rows.read(months)
+            days = current.join(changed, F.to_date(current["order_date"]) == changed["_day"], "left_semi")
+            for name, table, report in (("daily", self.daily_rows, M.daily_revenue), ("hourly", self.hourly_rows, hourly_orders)):
+                if name in self.reports:
+                    table.write(report(days).withColumn("_batch", F.lit(batch_id)), batch_id)
         facts.unpersist()
         batch.unpersist()
-        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.compact(batch_id)
-
-    def _latest(self, name: str, key: list[str], columns: list[str], days: list | None = None) -> DataFrame | None:
-        """Latest row per key over the newest base of ``name`` and the deltas after it."""
-        base_root = self._part(f"{name}_base")
-        bases = batch_folders(self.spark, base_root)
-        base_id = int(bases[-1].rsplit("=", 1)[1]) if bases else -1
-        parts = [p for p in batch_folders(self.spark, self._part(name)) if int(p.rsplit("=", 1)[1]) > base_id]
-        frames = []
-        if bases:
-            frames.append(read_folders(self.spark, base_root, bases[-1:]))
-        if parts:
-            frames.append(read_folders(self.spark, self._part(name), parts))
-        if not frames:
-            return None
-        frame = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
-        if days is not None and "_month" in frame.columns:
-            months = sorted({d.replace(day=1) for d in days})
-            frame = frame.where(F.col("_month").isin(months) & F.to_date("order_date").isin(days))
-        return latest(frame, key, columns + (["_month"] if "_month" in frame.columns else []))
-
-    def compact(self, batch_id: int) -> None:
-        """Rewrite the latest row per key of facts, daily and hourly rows as new bases."""
-        for name, key, cols in (("facts", ["order_id"], FACT_COLUMNS), ("daily", ["order_date"], DAILY_COLUMNS),
-                                ("hourly", ["window_start"], HOURLY_COLUMNS)):
-            current = self._latest(name, key, cols)
-            if current is None:
-                continue
-            out = current.withColumn("_batch", F.lit(batch_id))
-            if name == "facts":
-                out = out.cache()
-                self._write_by_month(out, "facts_base", batch_id)
-                out.unpersist()
-            else:
-                write_batch(out, self._part(f"{name}_base"), batch_id)
-
-    def facts(self, days: list | None = None) -> DataFrame:
-        out = self._latest("facts", ["order_id"], FACT_COLUMNS, days)
-        if out is None:
-            return self.spark.createDataFrame([], M.order_facts(
-                self.spark.createDataFrame([], SCHEMAS["shop_orders"]),
-                self.spark.createDataFrame([], SCHEMAS["order_items"])).schema)
-        return out.select(*FACT_COLUMNS)
+
+    def facts(self) -> DataFrame:
+        found = self.fact_rows.read()
+        if found is None:
+            found = M.order_facts(*[self.spark.createDataFrame([], SCHEMAS[t]) for t in ("shop_orders", "order_items")])
+        return found.select(*FACT_COLUMNS)
 
     def daily(self) -> DataFrame:
-        return self._latest("daily", ["order_date"], DAILY_COLUMNS).select(*DAILY_COLUMNS)
+        found = self.daily_rows.read()
+        return (M.daily_revenue(self.facts()) if found is None else found).select(*DAILY_COLUMNS)
 
     def hourly(self) -> DataFrame:
-        return self._latest("hourly", ["window_start"], HOURLY_COLUMNS).select(*HOURLY_COLUMNS)
+        found = self.hourly_rows.read()
+        return (hourly_orders(self.facts()) if found is None else found).select(*HOURLY_COLUMNS)
 
 
 def run_orders_stream(spark: SparkSession, location: str, work_root: str,
-                      max_files_per_trigger: int | None = None, compact_every: int = 20,
-                      order_range: int = ORDER_RANGE, rows_per_task: int = ROWS_PER_TASK) -> OrderFactsStream:
-    """Process every order and line file present under ``location`` and stop."""
-    job = OrderFactsStream(spark, f"{work_root}/state", compact_every, order_range, rows_per_task)
+                      max_files_per_trigger: int | None = None, **options) -> OrderFactsStream:
+    """Process every order and line file present under ``location`` and stop.
+
+    ``options`` are those of ``OrderFactsStream``."""
+    job = OrderFactsStream(spark, f"{work_root}/state", **options)
     orders = table_stream(spark, location, "shop_orders", SCHEMAS["shop_orders"], max_files_per_trigger)
     lines = table_stream(spark, location, "order_items", SCHEMAS["order_items"], max_files_per_trigger)
     run_stream(envelope(orders, lines), job.handle, f"{work_root}/checkpoint")

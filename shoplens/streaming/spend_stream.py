@@ -3,11 +3,12 @@
 Payloads may arrive in any grouping and order, yet the row that wins a key must be the
 one a single batch run would pick: the last by (received_at, payload_id, row position).
 The spend table therefore keeps, next to each row, the order key of the sheet row it
-came from (``_order``); each micro-batch merges its valid rows with the table by taking,
-per key, the row with the greatest order key. Rows that came from the initial table
-carry the lowest key, so any sheet row replaces them. Each micro-batch commits a new
-table version (rows plus that batch's quarantine) named after the batch, and a replayed
-batch that already committed is skipped.
+came from (``_order``), and of each key the row with the greatest order key counts. Rows
+of the initial table carry the lowest key, so any sheet row replaces them.
+
+The table is kept by month of the spend date: a micro-batch adds its valid rows to the months
+they fall in and leaves all others alone. Its rejected rows and payloads go to a folder of
+their own, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.dates import month_start
 from shoplens.operators import spend as S
 from shoplens.plans.ingest import judged_records
-from shoplens.sources import store
 from shoplens.sources.schemas import SCHEMAS
-from shoplens.streaming.common import run_stream, table_stream
+from shoplens.sources.store import PartedTable, newest
+from shoplens.streaming.common import read_batches, run_stream, table_stream, write_batch
 
 
 def lowest_order():
@@ -30,48 +32,34 @@ def lowest_order():
                     F.lit(-1).cast("bigint").alias("payload_id"), F.lit(-1).cast("int").alias("row_pos"))
 
 
-def _with_order(table: DataFrame) -> DataFrame:
-    return table if "_order" in table.columns else table.withColumn("_order", lowest_order())
-
-
-def merge_rows(current: DataFrame, valid: DataFrame, now: dt.datetime) -> DataFrame:
-    """Per key, the row with the greatest order key among the table and the new rows."""
-    incoming = valid.select(*S.KEY, "campaign_name", "channel", "amount_ngn", "clicks", "conversions",
-                            F.lit(now).cast("timestamp").alias("loaded_at"), S.batch_order().alias("_order"))
-    both = _with_order(current).select(*incoming.columns).unionByName(incoming)
-    value = F.struct("campaign_name", "channel", "amount_ngn", "clicks", "conversions", "loaded_at")
-    return (both.groupBy(*S.KEY)
-            .agg(F.max_by(value, "_order").alias("_v"), F.max("_order").alias("_order"))
-            .select(*S.KEY, "_v.*", "_order"))
-
-
 class SpendStream:
+    """Batch 0 of the table is the initial spend table, batch n + 1 the micro-batch n."""
+
     def __init__(self, spark: SparkSession, table_root: str, initial: DataFrame):
-        self.spark = spark
-        self.table = store.VersionedTable(spark, table_root)
-        self.initial = initial
+        self.spark, self.root = spark, table_root
+        self.table = PartedTable(spark, table_root, month_start("spend_date"), newest(list(S.KEY), "_order"))
+        if self.table.last_batch() < 0:
+            self.table.write(initial.select(*S.SPEND_COLUMNS).withColumn("_order", lowest_order()), 0)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        note = f"batch:{batch_id}"
-        if self.table.note() == note:
-            return
-        current = self.table.read("data")
-        current = self.initial.select(*S.SPEND_COLUMNS) if current is None else current
         _, judged, rejected = judged_records(batch)
         judged = judged.cache()
-        valid = S.coerced(judged, extra=("received_at",))
-        merged = merge_rows(current, valid, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        self.table.commit({"data": merged, "quarantine": S.quarantined(judged),
-                           "rejected_payloads": rejected}, note=note)
+        write_batch(S.quarantined(judged), f"{self.root}_quarantine", batch_id)
+        write_batch(rejected, f"{self.root}_rejected", batch_id)
+        now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+        valid = S.coerced(judged, extra=("received_at",)).withColumn("loaded_at", now).withColumn("_order", S.batch_order())
+        winners = self.table.merge(valid.select(*S.SPEND_COLUMNS, "_order"))
+        self.table.write(winners, batch_id + 1)
         judged.unpersist()
 
     def result(self) -> DataFrame:
-        current = self.table.read("data")
-        return (self.initial if current is None else current).select(*S.SPEND_COLUMNS)
+        return self.table.read().select(*S.SPEND_COLUMNS)
 
     def quarantine(self) -> DataFrame | None:
-        paths = [f"{self.table.path(v)}/quarantine" for v in self.table.versions()]
-        return self.spark.read.parquet(*paths) if paths else None
+        return read_batches(self.spark, f"{self.root}_quarantine")
+
+    def rejected_payloads(self) -> DataFrame | None:
+        return read_batches(self.spark, f"{self.root}_rejected")
 
 
 def run_spend_stream(spark: SparkSession, location: str, work_root: str, initial: DataFrame,
