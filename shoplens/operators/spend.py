@@ -9,7 +9,7 @@ from the batch pass through an anti join, and the two parts are unioned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.sources.schemas import SCHEMAS
@@ -120,6 +120,20 @@ def upsert(target: DataFrame, batch: DataFrame, now: Column) -> DataFrame:
     return kept.unionByName(winners.select(*SPEND_COLUMNS))
 
 
+def revision_history(valid: DataFrame) -> DataFrame:
+    """Every version of each campaign day's figures and when it was known.
+
+    ``valid`` holds coerced rows with received_at. Of the rows received at one time the last
+    counts; rows that repeat the figures before them continue their version."""
+    figures = ["campaign_name", "channel", "amount_ngn", "clicks", "conversions"]
+    received = (valid.groupBy(*KEY, "received_at").agg(F.max_by(F.struct(*figures), F.struct("payload_id", "row_pos")).alias("_v")))
+    by_time = Window.partitionBy(*KEY).orderBy("received_at")
+    starts = (received.withColumn("_old", F.lag("_v").over(by_time))
+              .where(F.col("_old").isNull() | ~F.col("_v").eqNullSafe(F.col("_old"))))
+    return starts.select(*KEY, F.row_number().over(by_time).cast("int").alias("version"), "_v.*", F.col("received_at").alias("known_from"),
+                         F.lead("received_at").over(by_time).alias("known_to"))
+
+
 def load_audit(judged: DataFrame, target: DataFrame, grids: DataFrame) -> DataFrame:
     """Per payload: rows read, rejected, loaded, new keys and updates.
 
@@ -240,3 +254,15 @@ SELECT p.payload_id, (p.v IS NOT NULL AND len(p.v) > 0) AS payload_ok,
        CAST(COALESCE(c.rows_loaded, 0) - COALESCE(n.n, 0) AS BIGINT) AS updates
 FROM p LEFT JOIN counts c ON p.payload_id = c.payload_id LEFT JOIN new_keys n ON p.payload_id = n.payload_id
 """
+
+# DuckDB statement of the versions of each campaign day's figures, used by the tests.
+SPEND_REVISION_HISTORY_SQL = f"""
+WITH {judged_sql_ctes()},
+r AS (SELECT *, row(campaign_name, channel, amount_ngn, clicks, conversions) AS v FROM valid
+      QUALIFY row_number() OVER (PARTITION BY campaign_id, spend_date, received_at ORDER BY payload_id DESC, row_pos DESC) = 1),
+c AS (SELECT * FROM r WINDOW w AS (PARTITION BY campaign_id, spend_date ORDER BY received_at)
+      QUALIFY lag(payload_id) OVER w IS NULL OR v IS DISTINCT FROM lag(v) OVER w)
+SELECT campaign_id, spend_date, CAST(row_number() OVER w AS INTEGER) AS version, campaign_name, channel, amount_ngn, clicks, conversions,
+       received_at AS known_from, lead(received_at) OVER w AS known_to
+FROM c WINDOW w AS (PARTITION BY campaign_id, spend_date ORDER BY received_at)
+"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import analytics as A
 from shoplens.operators import marts as M
+from shoplens.operators import sales, segment_moves
+from shoplens.operators.recommend import recommend_products
 from shoplens.operators.staging import stage_order_items, stage_payments
 from shoplens.plans.marts import REPORT_AS_OF
 from shoplens.sources.tables import read_source
@@ -136,3 +138,28 @@ def refunds_monthly(spark: SparkSession, location: str) -> DataFrame:
 def campaign_skipped_days(spark: SparkSession, location: str) -> DataFrame:
     """Calendar days without spend inside each campaign's active span."""
     return A.campaign_skipped_days(read_source(spark, location, "marketing_spend"))
+
+
+def product_recommendations(spark: SparkSession, location: str) -> DataFrame:
+    """Up to five products per customer that go with what they bought."""
+    return recommend_products(*[read_source(spark, location, t) for t in ("products", "shop_orders", "order_items")])
+
+
+def rfm_segment_moves(spark: SparkSession, location: str) -> DataFrame:
+    """How many customers moved between segments from one month start to the next."""
+    return segment_moves.rfm_segment_moves(read_source(spark, location, "shop_orders"))
+
+
+def refund_rate_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Share of delivered orders that were refunded, per month of the order."""
+    return sales.refund_rate_monthly(_facts(spark, location), read_source(spark, location, "payments"))
+
+
+def monthly_revenue_bridge(spark: SparkSession, location: str) -> DataFrame:
+    """Each month's change in revenue from new, returning, growing, shrinking and lost customers."""
+    return sales.monthly_revenue_bridge(_facts(spark, location))
+
+
+def stock_reorder(spark: SparkSession, location: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """How long each product's stock lasts and how many units to reorder."""
+    return sales.stock_reorder(*[read_source(spark, location, t) for t in ("products", "shop_orders", "order_items")], as_of)

@@ -269,6 +269,12 @@ def spend_load_audit_report(spark: SparkSession, location: str) -> DataFrame:
     return spend_ops.load_audit(judged, read_source(spark, location, "marketing_spend"), grids)
 
 
+def spend_revision_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every version of each campaign day's spend figures and when it was known."""
+    _, judged, _ = judged_records(_payloads(spark, location, "sheet_payloads"))
+    return spend_ops.revision_history(spend_ops.coerced(judged, extra=("received_at",)))
+
+
 def fx_extract_report(spark: SparkSession, location: str) -> DataFrame:
     """Each FX payload judged: the naira rate, the provider's time, or why it is rejected."""
     return extract_rates(_payloads(spark, location, "fx_payloads")).drop("received_at")
