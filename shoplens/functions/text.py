@@ -2,34 +2,21 @@
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def strip(text: Column) -> Column:
-    """``text`` without white space of any kind at either end."""
+    """``text`` without spaces, tabs and line breaks at either end."""
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def is_json(text: Column) -> Column:
-    """Whether the whole text is one JSON document, of any size; NULL is not.
-
-    Text after the document makes it invalid, a repeated key does not. Spark's own parsers
-    stop after the first document or reject repeated keys and large texts.
-    """
-
-    @F.pandas_udf("boolean")
-    def parses(texts: pd.Series) -> pd.Series:
-        def one(value: str | None) -> bool:
-            try:
-                json.loads(value)
-                return True
-            except (TypeError, ValueError, RecursionError):
-                return False
-
-        return texts.map(one).astype(bool)
+def json_document(text: Column, schema: T.StructType) -> Column:
+    """``text`` as one JSON document of the given schema; NULL unless all of it is one.
 
-    return parses(text)
+    A parser stops after the first document and overlooks what follows. In an array, with an empty
+    document after it, anything else makes the whole invalid or changes the number of documents.
+    A repeated key is no fault."""
+    documents = F.from_json(F.concat(F.lit("["), text, F.lit(", {}]")), T.ArrayType(schema))
+    return F.when(F.size(documents) == 2, documents[0])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.text import strip
-from shoplens.sources.schemas import (ACCEPTED_VALUES, FOREIGN_KEYS, MAX_LENGTHS, RANGE_RULES,
+from shoplens.sources.schemas import (ACCEPTED_VALUES, BOUNDED_TABLES, FOREIGN_KEYS, MAX_LENGTHS, RANGE_RULES,
                                       REQUIRED, ROW_KEY, SCHEMAS, UNIQUE_KEYS)
 
 
@@ -87,6 +87,11 @@ def precision_rules(table: str, df: DataFrame) -> list[tuple[str, Column, Column
     return rules
 
 
+def amount_columns(table: str) -> list[str]:
+    """Decimal columns whose declared precision the report covers."""
+    return [f.name for f in SCHEMAS[table].fields if table in BOUNDED_TABLES and isinstance(f.dataType, T.DecimalType)]
+
+
 def not_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
     frames = [_exploded(df, t, not_null_rules(t), row_key(df, t), "row_key")
               for t, df in tables.items() if not_null_rules(t)]
@@ -148,7 +153,7 @@ def range_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 def type_bound_violations(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
-    for table in ("customers", "products", "shop_orders", "payments", "marketing_spend", "exchange_rates"):
+    for table in BOUNDED_TABLES:
         if table in tables:
             df = tables[table]
             rules = length_rules(table) + precision_rules(table, df)
@@ -168,7 +173,8 @@ def _row_rule_counts(df: DataFrame, table: str) -> DataFrame | None:
     rules = ([(f"not_null:{table}.{c}", cond) for c, cond, _ in not_null_rules(table)]
              + [(f"accepted_values:{table}.{c}", cond) for c, cond, _ in accepted_rules(table)]
              + [(f"range:{table}.{c}", cond) for c, cond, _ in range_rules(table)]
-             + [(f"length:{table}.{c}", cond) for c, cond, _ in length_rules(table)])
+             + [(f"length:{table}.{c}", cond) for c, cond, _ in length_rules(table)]
+             + [(f"precision:{table}.{c}", cond) for c, cond, _ in precision_rules(table, df) if c in amount_columns(table)])
     if not rules:
         return None
     counts = df.agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, cond) in enumerate(rules)])
@@ -308,7 +314,9 @@ def _sql_rule_rows(tables: tuple[str, ...]) -> list[str]:
                  + [(f"accepted_values:{t}.{c}", f"{c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in vs)})")
                     for tt, c, vs in ACCEPTED_VALUES if tt == t]
                  + [(f"range:{t}.{c}", f"{c} IS NOT NULL AND NOT ({cond})") for tt, c, cond in RANGE_RULES if tt == t]
-                 + [(f"length:{t}.{c}", f"length({c}) > {n}") for c, n in MAX_LENGTHS.get(t, ())])
+                 + [(f"length:{t}.{c}", f"length({c}) > {n}") for c, n in MAX_LENGTHS.get(t, ())]
+                 + [(f"precision:{t}.{c}", f"{c} IS NOT NULL AND TRY_CAST({c} AS {SCHEMAS[t][c].dataType.simpleString()}) IS NULL")
+                    for c in amount_columns(t)])
         rows += [f"SELECT '{rid}' AS rule_id, '{t}' AS table_name, COUNT(*) FILTER (WHERE {cond}) AS failures FROM {t}"
                  for rid, cond in conds]
     for t, cols in UNIQUE_KEYS:

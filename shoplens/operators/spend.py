@@ -73,11 +73,11 @@ def judge(records: DataFrame) -> DataFrame:
     return records.withColumn("reject_reason", reject_reason())
 
 
-def coerced(judged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Typed spend rows of the valid records."""
+def coerced(judged: DataFrame, extra: tuple[str, ...] = (), place: tuple[str, ...] = ("payload_id", "row_pos")) -> DataFrame:
+    """Typed spend rows of the valid records; ``place`` names the columns that say where a record stood."""
     amount = F.round(_strip(F.col("amount_ngn")).try_cast("decimal(38,18)"), 2).cast("decimal(12,2)")
     return judged.where(F.col("reject_reason").isNull()).select(
-        "payload_id", "row_pos", *extra, "campaign_id", "campaign_name", "channel",
+        *place, *extra, "campaign_id", "campaign_name", "channel",
         F.to_date("spend_date", "yyyy-MM-dd").alias("spend_date"), amount.alias("amount_ngn"),
         _whole_number(F.col("clicks")).alias("clicks"),
         _whole_number(F.col("conversions")).alias("conversions"))
@@ -100,21 +100,23 @@ def batch_order() -> Column:
     return F.struct("received_at", "payload_id", "row_pos")
 
 
-def batch_winners(batch: DataFrame) -> DataFrame:
+def batch_winners(batch: DataFrame, order: Column | None = None) -> DataFrame:
     """The last batch row of each key, with the order key it won with (``_order``)."""
+    order = batch_order() if order is None else order
     values = F.struct("campaign_name", "channel", "amount_ngn", "clicks", "conversions")
     return (batch.groupBy(*KEY)
-            .agg(F.max_by(values, batch_order()).alias("_v"), F.max(batch_order()).alias("_order"))
+            .agg(F.max_by(values, order).alias("_v"), F.max(order).alias("_order"))
             .select(*KEY, "_v.*", "_order"))
 
 
-def upsert(target: DataFrame, batch: DataFrame, now: Column) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, now: Column, order: Column | None = None) -> DataFrame:
     """Insert or overwrite rows on (campaign_id, spend_date); the last batch row wins.
 
     Every non-key field of a winning row replaces the target's, NULLs included, and its
     loaded_at becomes ``now``. Keys absent from the batch keep their row unchanged.
-    Applying the same batch twice with the same ``now`` gives the same table."""
-    winners = batch_winners(batch).withColumn("loaded_at", now)
+    Applying the same batch twice with the same ``now`` gives the same table. ``order`` says which
+    batch row is last, by default that of sheet payloads."""
+    winners = batch_winners(batch, order).withColumn("loaded_at", now)
     kept = (target.select(*SPEND_COLUMNS).join(winners.select(*KEY), list(KEY), "left_anti")
             .select(*SPEND_COLUMNS))
     return kept.unionByName(winners.select(*SPEND_COLUMNS))

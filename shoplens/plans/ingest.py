@@ -16,7 +16,9 @@ from the first payload not yet applied and applies every payload exactly once:
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -26,9 +28,11 @@ from pyspark.sql import functions as F
 from shoplens.operators import fx as fx_ops
 from shoplens.operators import spend as spend_ops
 from shoplens.sources import store
+from shoplens.sources.csv import read_spend_csv
 from shoplens.sources.fx import extract_rates
 from shoplens.sources.sheets import grid_records, parse_grids, rejected_payloads
 
+log = logging.getLogger(__name__)
 SPEND_COLUMNS = spend_ops.SPEND_COLUMNS
 RATE_COLUMNS = fx_ops.RATE_COLUMNS
 
@@ -64,7 +68,7 @@ def _next_batch(pending: DataFrame, period: str | None):
 class SpendRun:
     table: DataFrame
     quarantine: DataFrame
-    rejected_payloads: DataFrame
+    rejected_payloads: DataFrame | None
     loaded_rows: int
     batches: int
 
@@ -76,6 +80,39 @@ def judged_records(payloads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     return grids, judged, rejected_payloads(grids)
 
 
+def _counted(judged: DataFrame) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Judged records that count themselves while they are written, and the counts as a table."""
+    counts = Observation("spend_batch")
+    observed = judged.observe(counts, F.count_if(F.col("reject_reason").isNull()).alias("loaded_rows"),
+                              F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_rows"))
+
+    def stats() -> DataFrame:
+        found = tuple(int(counts.get[c]) for c in ("loaded_rows", "rejected_rows"))
+        log.info("spend records loaded: %d, rejected: %d", *found)
+        return judged.sparkSession.createDataFrame([found], "loaded_rows bigint, rejected_rows bigint")
+
+    return observed, stats
+
+
+def ingest_spend_files(spark: SparkSession, path: str, table_root: str, initial: DataFrame, now: dt.datetime) -> SpendRun:
+    """Load CSV files with the spend fields into the versioned spend table at ``table_root``.
+
+    Records apply in the order of the files' names and, within a file, of its lines; of each
+    campaign day the last valid one counts. Rejected records are kept with their file's name and
+    the reason. Loading the same files again with the same ``now`` gives the same table."""
+    table = store.VersionedTable(spark, table_root)
+    place = ("file_name", "record")
+    judged = spend_ops.judge(read_spend_csv(spark, path)).persist(StorageLevel.MEMORY_AND_DISK)
+    observed, stats = _counted(judged)
+    valid = spend_ops.coerced(judged, place=place)
+    new_table = spend_ops.upsert(spend_table(spark, table_root, initial), valid, F.lit(now).cast("timestamp"), F.struct(*place))
+    rejected = observed.where("reject_reason IS NOT NULL")
+    table.commit({"data": new_table, "quarantine": rejected, "stats": stats}, note=path)
+    judged.unpersist()
+    return SpendRun(table=spend_table(spark, table_root, initial), quarantine=table.read("quarantine"), rejected_payloads=None,
+                    loaded_rows=table.read("stats").first()["loaded_rows"], batches=1)
+
+
 def ingest_sheets(spark: SparkSession, payloads: DataFrame, table_root: str, initial: DataFrame,
                   now: dt.datetime, period: str | None = None, max_batches: int | None = None) -> SpendRun:
     """Apply landed sheet payloads to the versioned spend table at ``table_root``.
@@ -99,19 +136,10 @@ def ingest_sheets(spark: SparkSession, payloads: DataFrame, table_root: str, ini
         judged = judged.cache()
         valid = spend_ops.coerced(judged, extra=("received_at",))
         new_table = spend_ops.upsert(target, valid, F.lit(now).cast("timestamp"))
-        # The loaded and rejected counts are collected while the quarantine is written.
-        counts = Observation("spend_batch")
-        observed = judged.observe(counts, F.count_if(F.col("reject_reason").isNull()).alias("loaded_rows"),
-                                  F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_rows"))
-
-        def stats() -> DataFrame:
-            got = counts.get
-            return spark.createDataFrame([(int(got["loaded_rows"]), int(got["rejected_rows"]))],
-                                         "loaded_rows bigint, rejected_rows bigint")
-
+        observed, stats = _counted(judged)
         table.commit({"data": new_table, "quarantine": spend_ops.quarantined(observed),
                       "rejected_payloads": rejected, "stats": stats}, note=position)
-        loaded += int(counts.get["loaded_rows"])
+        loaded += stats().first()["loaded_rows"]
         judged.unpersist()
         batch_payloads.unpersist()
         batches += 1
@@ -230,8 +258,14 @@ def latest_arrival(payloads: DataFrame) -> dt.datetime:
 
 
 def grid_to_records_report(spark: SparkSession, location: str) -> DataFrame:
-    """Records of every usable sheet payload, fields bound to the header by position."""
+    """Records of every usable sheet payload, fields bound to the header by position.
+
+    Payloads rejected as a whole are written beside, with the reason, and logged."""
     grids = parse_grids(_payloads(spark, location, "sheet_payloads"))
+    path = f"{_run_folder(spark, 'grid_to_records')}/rejected_payloads"
+    rejected_payloads(grids).write.parquet(path)
+    for row in spark.read.parquet(path).groupBy("reason").count().collect():
+        log.warning("sheet payloads rejected: %d, as the %s", row["count"], row["reason"])
     return grid_records(grids)
 
 
@@ -247,9 +281,14 @@ def spend_coerce_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def spend_quarantine_report(spark: SparkSession, location: str) -> DataFrame:
-    """Sheet records that cannot become spend rows, with the first failed rule."""
+    """Sheet records that cannot become spend rows, with the first failed rule.
+
+    The run's numbers of loaded and rejected records are stored beside them and logged."""
     _, judged, _ = judged_records(_payloads(spark, location, "sheet_payloads"))
-    return spend_ops.quarantined(judged)
+    observed, stats = _counted(judged)
+    run = store.VersionedTable(spark, _run_folder(spark, "spend_quarantine"))
+    run.commit({"quarantine": spend_ops.quarantined(observed), "stats": stats})
+    return run.read("quarantine")
 
 
 def spend_upsert_report(spark: SparkSession, location: str) -> DataFrame:

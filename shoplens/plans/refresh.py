@@ -7,6 +7,8 @@ never see an empty, partial or mixed set of tables, and a failed run changes not
 
 from __future__ import annotations
 
+import json
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,8 @@ from shoplens.sources.csv import read_csv, write_csv
 from shoplens.sources.schemas import SHOP_TABLES
 from shoplens.sources.tables import read_source
 
+log = logging.getLogger(__name__)
+
 # Parents before children: a reader resolving references never meets a child first.
 REPLACE_ORDER = ("customers", "products", "shop_orders", "order_items", "payments")
 MART_NAMES = ("order_facts", "customer_360", "product_performance", "daily_revenue", "monthly_growth",
@@ -97,26 +101,33 @@ def build_marts(raw: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
     }
 
 
-def publish(spark: SparkSession, marts: dict[str, DataFrame], root: str, views: bool = True) -> DataFrame:
+def open_marts(spark: SparkSession, root: str) -> list[str]:
+    """Register every mart of the current release under its name, in any session that can read
+    ``root``; returns the names. Nothing is registered before the first release."""
+    table = store.VersionedTable(spark, root)
+    version = table.current_version()
+    names = json.loads(table.note(version)) if version else []
+    for name in names:
+        table.read(name, version).createOrReplaceTempView(name)
+    return names
+
+
+def publish(spark: SparkSession, marts: dict[str, DataFrame], root: str) -> DataFrame:
     """Publish the marts as one new release and register each under its name.
 
     All marts are written into the next version folder and switched to with one commit
     marker, so readers see the previous release or the new one, never a mix. Publishing
-    again writes another version: it replaces, never appends. Returns each mart's row
-    count as read back from the published copy."""
+    again writes another version: it replaces, never appends. The marker lists the marts, so
+    that ``open_marts`` finds them from any session. Returns each mart's row count as read back
+    from the published copy."""
     table = store.VersionedTable(spark, root)
     current = table.current_version()
     version = 1 if current is None else current + 1
     base = table.path(version)
     for name, df in marts.items():
         df.write.mode("overwrite").parquet(f"{base}/{name}")
-    store.write_marker(spark, base, "marts")
-    counts = []
-    for name in marts:
-        published = spark.read.parquet(f"{base}/{name}")
-        if views:
-            published.createOrReplaceTempView(name)
-        counts.append((name, int(published.count())))
+    store.write_marker(spark, base, json.dumps(list(marts)))
+    counts = [(name, spark.table(name).count()) for name in open_marts(spark, root)]
     return spark.createDataFrame(counts, "mart_name string, row_count bigint")
 
 
@@ -145,7 +156,8 @@ def marts_from_snapshot(spark: SparkSession, staged: dict[str, DataFrame], root:
 
 def daily_refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str, as_of) -> tuple[DataFrame, DataFrame]:
     """Stage the raw tables, run the model tests, and publish the seven marts from one
-    snapshot, or nothing when a test fails. Returns (published counts, test results).
+    snapshot, or nothing when a test fails. Returns (published counts, test results); the test
+    results are logged and kept below ``root``, whatever they are.
 
     Every mart is built from the same DataFrames, whose file listings are fixed when they
     are created, so all marts see one snapshot of the raw tables."""
@@ -155,9 +167,12 @@ def daily_refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str, as_
         "payments": stage_payments(raw["payments"]), "marketing_spend": raw["marketing_spend"],
         "exchange_rates": stage_exchange_rates(raw["exchange_rates"]),
     }
-    tests = model_tests(staged).cache()
-    failed = tests.where(~F.col("passed")).count()
-    if failed:
+    results = f"{root.rstrip('/')}/_model_tests/{uuid.uuid4().hex}"
+    model_tests(staged).write.parquet(results)
+    tests = spark.read.parquet(results)
+    outcome = {r["rule_id"]: r["failures"] for r in tests.collect()}
+    log.info("model tests, failures by rule: %s", outcome)
+    if any(outcome.values()):
         empty = spark.createDataFrame([], "mart_name string, row_count bigint")
         return empty, tests
     return publish(spark, marts_from_snapshot(spark, staged, root, as_of), root), tests

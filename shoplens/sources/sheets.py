@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.functions.text import is_json
+from shoplens.functions.text import json_document
 from shoplens.sources.schemas import SPEND_FIELDS
 
 GRID_SCHEMA = T.StructType([T.StructField("values", T.ArrayType(T.ArrayType(T.StringType())))])
@@ -28,12 +28,9 @@ def parse_grids(payloads: DataFrame) -> DataFrame:
     """One row per payload with its grid and, for an unusable payload, why.
 
     Columns: payload_id, received_at, grid (array<array<string>>), payload_error."""
-    parsed = payloads.select(
-        "payload_id", "received_at",
-        (~is_json(F.col("payload"))).alias("_bad_json"),
-        F.from_json("payload", GRID_SCHEMA).alias("_doc"))
+    parsed = payloads.select("payload_id", "received_at", json_document(F.col("payload"), GRID_SCHEMA).alias("_doc"))
     grid = F.col("_doc.values")
-    error = (F.when(F.col("_bad_json"), "payload is not valid JSON")
+    error = (F.when(F.col("_doc").isNull(), "payload is not valid JSON")
              .when(grid.isNull(), "payload has no values array")
              .when(F.size(grid) == 0, "payload values array is empty"))
     return parsed.select("payload_id", "received_at", grid.alias("grid"), error.alias("payload_error"))

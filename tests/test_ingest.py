@@ -305,3 +305,25 @@ def test_table_defaults_fill_only_omitted_columns(spark):
         (7, Decimal("1501.000000"), "exchangerate-api.com"), (8, Decimal("1500.000000"), "exchangerate-api.com")]
     with pytest.raises(ValueError):
         apply_table_defaults(rates, "exchange_rates")
+
+
+def test_spend_files_apply_in_the_order_of_their_names(spark):
+    # made-up spend files
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    header = "campaign_id,campaign_name,channel,spend_date,amount_ngn,clicks,conversions\n"
+    files = {"a.csv": 'C1,"First, quoted",Search,2026-01-01,10.00,1,\nC1,Second,Search,2026-01-01,20.00,2,1\nC2, kept ,Search,2026-01-01,5,,\n',
+             "b.csv": 'C1,"Third\nline",Search,2026-01-01,30.00,,\nC1,,Search,2026-01-01,40.00,1,1\nC3,Bad,Search,2026-02-30,1,1,1\n'}
+    for name, text in files.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as out:
+            out.write(header + text)
+    initial = spark.createDataFrame([("C9", "Old", "Search", dt.date(2025, 1, 1), Decimal("1.00"), 1, 1, dt.datetime(2025, 1, 2))], SCHEMAS["marketing_spend"])
+    root, now = tempfile.mkdtemp(prefix="run-", dir="/tmp"), dt.datetime(2027, 1, 1)
+    run = I.ingest_spend_files(spark, folder, root, initial, now)
+    rows = {r["campaign_id"]: r for r in run.table.collect()}
+    assert (rows["C1"]["campaign_name"], rows["C1"]["amount_ngn"], rows["C1"]["clicks"]) == ("Third\nline", Decimal("30.00"), None)
+    assert rows["C2"]["campaign_name"] == " kept " and rows["C9"]["loaded_at"] == dt.datetime(2025, 1, 2) and len(rows) == 3
+    assert run.loaded_rows == 4
+    assert sorted((r["file_name"], r["reject_reason"]) for r in run.quarantine.collect()) == [
+        ("b.csv", "campaign_name is missing"), ("b.csv", "spend_date is not a real yyyy-MM-dd date")]
+    again = I.ingest_spend_files(spark, folder, root, initial, now)
+    assert again.table.exceptAll(run.table).count() == 0 and again.table.count() == 3

@@ -5,16 +5,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shoplens.functions.text import is_json, strip
+from shoplens.functions.text import json_document, strip
 from shoplens.sources.fx import extract_rates
 
 
 def test_json_validity(spark):
     cases = [('{"a": 1}', True), ('{"a": 1} more', False), ('{"a": 1, "a": 2}', True), ('{"a"', False), ("", False), (None, False),
-             ('["' + "x" * 20_000_000 + '"]', True)]
+             ('{"a": "' + "x" * 19_000_000 + '"}', True), ('{"a": 1}, {"a": 2}', False), ('{"a": 1}]', False)]
+    schema = T.StructType([T.StructField("a", T.StringType())])
     rows = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, t string")
-    assert {r["i"]: r["ok"] for r in rows.select("i", is_json(F.col("t")).alias("ok")).collect()} == {
+    assert {r["i"]: r["ok"] for r in rows.select("i", json_document(F.col("t"), schema).isNotNull().alias("ok")).collect()} == {
         i: ok for i, (_, ok) in enumerate(cases)}
 
 
@@ -23,10 +25,12 @@ def test_fx_numbers_and_times(spark):
         return f'{{"result": "success", "time_last_update_utc": "{time}", "rates": {{"NGN": {rate}}}}}'
 
     now = dt.datetime(2026, 10, 2, 1)
-    texts = [payload("1500.5"), payload("1.5e3"), payload('"1500.5"'), payload('"1.5e3"')]
+    texts = [payload("1500.5"), payload("1.5e3"), payload('"1500.5"'), payload('"1.5e3"'),
+             payload("1530.1234564999999"), payload("1530.1234565"), payload('1500, "NGN": 1600'), payload("12345678901234567")]
     rows = extract_rates(spark.createDataFrame([(i, "USD", now, t) for i, t in enumerate(texts)],
                                                "payload_id int, base string, received_at timestamp, payload string")).collect()
-    assert {r["payload_id"]: r["rate"] and float(r["rate"]) for r in rows} == {0: 1500.5, 1: 1500.0, 2: 1500.5, 3: None}
+    assert {r["payload_id"]: r["rate"] and float(r["rate"]) for r in rows} == {
+        0: 1500.5, 1: 1500.0, 2: 1500.5, 3: None, 4: 1530.123456, 5: 1530.123457, 6: 1600.0, 7: None}
     assert all(r["fetched_at"].minute == 2 for r in rows if r["valid"])
 
 

@@ -11,11 +11,22 @@ from pyspark.sql import functions as F
 from duck_tables import assert_same_rows, duck_views
 from shoplens.operators import analytics as AO
 from shoplens.operators import quality as QO
+from shoplens.operators import recommend, repair, sales, segment_moves, spend
 from shoplens.plans import analytics as A
+from shoplens.plans import ingest as I
 from shoplens.plans import quality as Q
+from shoplens.plans import repair as PR
 from shoplens.sources.schemas import SCHEMAS
 
 CASES = [
+    (A.product_recommendations, recommend.PRODUCT_RECOMMENDATIONS_SQL),
+    (A.rfm_segment_moves, segment_moves.RFM_SEGMENT_MOVES_SQL),
+    (A.refund_rate_monthly, sales.REFUND_RATE_MONTHLY_SQL),
+    (A.monthly_revenue_bridge, sales.MONTHLY_REVENUE_BRIDGE_SQL),
+    (A.stock_reorder, sales.STOCK_REORDER_SQL),
+    (I.spend_revision_history, spend.SPEND_REVISION_HISTORY_SQL),
+    (PR.shop_data_repair, repair.SHOP_DATA_REPAIR_SQL),
+    (PR.customer_merge, PR.CUSTOMER_MERGE_SQL),
     (Q.check_not_null, QO.CHECK_NOT_NULL_SQL),
     (Q.check_unique, QO.CHECK_UNIQUE_SQL),
     (Q.check_foreign_key, QO.CHECK_FOREIGN_KEY_SQL),
@@ -125,3 +136,17 @@ def test_rate_days_and_matches_are_utc_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert days == {"2025-12-31": 1, "2026-01-01": 1, "2026-01-02": 1}
     assert used == {1: 1500, 2: 1600, 3: 1700, 4: None}
+
+
+def test_quality_report_covers_every_declared_rule(spark, sf_small):
+    found = {r["rule_id"] for r in Q.quality_report(spark, sf_small).select("rule_id").collect()}
+    assert {r for r in found if r.startswith("precision:")} == {
+        "precision:products.price", "precision:payments.amount", "precision:marketing_spend.amount_ngn", "precision:exchange_rates.rate"}
+    assert {r for r in found if r.startswith(("unique:", "foreign_key:", "accepted_values:", "range:"))} == {
+        "unique:customers.customer_id", "unique:customers.email", "unique:products.product_id", "unique:shop_orders.order_id",
+        "unique:order_items.order_item_id", "unique:payments.payment_id", "unique:marketing_spend.campaign_id,spend_date", "unique:exchange_rates.id",
+        "unique:items_enriched.order_item_id", "unique:order_totals.order_id",
+        "foreign_key:shop_orders.customer_id", "foreign_key:order_items.order_id", "foreign_key:order_items.product_id", "foreign_key:payments.order_id",
+        "accepted_values:shop_orders.status", "accepted_values:payments.method", "accepted_values:payments.status",
+        "range:products.price", "range:products.stock_qty", "range:order_items.quantity", "range:order_items.unit_price", "range:payments.amount"}
+    assert len(found) == 77
