@@ -51,8 +51,7 @@ def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, location: str) -> DataFrame:
     """Size of every document in bytes and tokens, and whether it exceeds the context length."""
     counted = token_counts.count_tokens(_read(spark, location, "documents").select("doc_id", "text"))
-    n_tokens = token_counts.tokens_at(F.col("token_counts"), F.size("token_counts"))
-    return (counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), n_tokens.alias("n_tokens"))
+    return (counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "token_counts.n_tokens")
             .withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT))
 
 
