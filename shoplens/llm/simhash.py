@@ -106,10 +106,9 @@ def fingerprint_groups(prints: DataFrame) -> DataFrame:
     grouped = prints.join(inner, prints["fp"] == inner["node"], "left").select(
         "fp", F.coalesce("root", "fp").alias("group")).checkpoint()
 
-    buckets = _masked_balls(grouped)
-    mixed = (buckets.groupBy("variant").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-             .where("low <> high").select("variant"))
-    members = buckets.join(mixed, "variant").checkpoint()
+    bucket = Window.partitionBy("variant")
+    members = (_masked_balls(grouped).withColumn("low", F.min("group").over(bucket)).withColumn("high", F.max("group").over(bucket))
+               .where("low <> high").drop("low", "high").checkpoint())
     a, b = members.alias("a"), members.alias("b")
     across = (a.join(b, (F.col("a.variant") == F.col("b.variant")) & (F.col("a.group") < F.col("b.group"))
                      & (F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= 3))
@@ -128,12 +127,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     fingerprint 0 and link like any other. Repeated rows each get a row. Rows without an id
     take no part in the search: their component is NULL. An empty table gives an empty result.
     """
-    checkpoint_root(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fp")).checkpoint()
-    prints = rows.where("id IS NOT NULL").groupBy("fp").agg(F.min("id").alias("first_id")).checkpoint()
-    groups = fingerprint_groups(prints.select("fp"))
-    rooted = prints.join(groups, prints["fp"] == groups["node"], "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root")).checkpoint()
+    rows, rooted = _rooted(docs, id_col, text_col, shingle_words)
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = rooted.join(smallest, "root").select("fp", "component_id")
     return rows.join(components, "fp", "left").select(
@@ -141,12 +135,25 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 
-def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``docs`` with the smallest ``doc_id`` of each near-duplicate group only.
+def _rooted(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """(id, twin, fp) of every row, with a hash of its text, and (fp, first_id, root) of every
+    fingerprint of a row with an id; equal roots make a group."""
+    checkpoint_root(docs.sparkSession)
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("twin"), fingerprint(F.col(text_col), shingle_words).alias("fp")).checkpoint()
+    prints = rows.where("id IS NOT NULL").groupBy("fp").agg(F.min("id").alias("first_id")).checkpoint()
+    groups = fingerprint_groups(prints.select("fp"))
+    return rows, prints.join(groups, prints["fp"] == groups["node"], "left").select(
+        "fp", "first_id", F.coalesce("root", "fp").alias("root")).checkpoint()
 
-    A kept id that occurs on several rows keeps one of them; rows without an id all stay.
+
+def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: that of the smallest ``doc_id`` and, where
+    texts share it, of the smallest hash of the text. Rows without an id all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words=shingle_words)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    rows, rooted = _rooted(docs, "doc_id", "text", shingle_words)
+    kept = (rows.where("id IS NOT NULL").join(rooted, "fp").groupBy("root").agg(F.min(F.struct("id", "twin")).alias("kept"))
+            .select(F.struct("kept.id", "kept.twin").alias("key")))
+    row_key = F.struct(docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("twin"))
+    keyed = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), row_key.alias("key"))
+    return (keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
             .unionByName(docs.where("doc_id IS NULL")))
