@@ -19,6 +19,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,17 +44,29 @@ def _near_blocks() -> np.ndarray:
     return np.array([sum(1 << b for b in bits) for n in range(most + 1) for bits in combinations(range(BLOCK_BITS), n)], np.int64)
 
 
+def _shingle_codes(words: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit code for each run of ``size`` words, given a number per word."""
+    count = max(len(words) - size + 1, 0)
+    codes = np.zeros(count, np.uint64)
+    for i in range(size if count else 0):
+        codes = _mix(codes * np.uint64(0x9E3779B97F4A7C15) + words[i:i + count])
+    return codes
+
+
 class Items:
     """Benchmark items of one shingle length, indexed by shingle and by fingerprint block."""
 
-    def __init__(self, items: list[tuple], words: list[list[bytes]], shingle_words: int, similarity: float):
+    def __init__(self, items: list[tuple], words: list[list[bytes]], shingle_words: int, similarity: float,
+                 seen_in: dict[int, int], total: int):
+        """``seen_in`` says for every shingle code how many of all ``total`` items have it."""
         self.shingle_words, self.similarity = shingle_words, similarity
         self.ids = items
-        self.vocabulary = {w: i for i, w in enumerate(sorted({w for ws in words for w in ws}), 1)}
+        self.vocabulary = {w: xxhash.xxh64_intdigest(w) for ws in words for w in ws}
         codes = [self._codes(ws) for ws in words]
-        self.codes, seen_in = np.unique(np.concatenate([np.unique(c) for c in codes]), return_counts=True)
+        self.codes = np.unique(np.concatenate(codes))
         # A shingle weighs more the fewer items have it; one that no item has weighs most.
-        self.weights = np.append(np.log1p(len(items) / seen_in), np.log1p(len(items)))
+        counts = np.array([seen_in[c] for c in self.codes.view(np.int64).tolist()])
+        self.weights = np.append(np.log1p(total / counts), np.log1p(total))
         places = [np.searchsorted(self.codes, c) for c in codes]
         self.counts = [Counter(p.tolist()) for p in places]
         self.sizes = np.unique([len(p) for p in places])
@@ -71,12 +84,7 @@ class Items:
 
     def _codes(self, words: list[bytes]) -> np.ndarray:
         """A 64-bit code for each shingle; 0 stands for words that no item has."""
-        ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint64, len(words))
-        count = len(words) - self.shingle_words + 1
-        codes = np.zeros(max(count, 0), np.uint64)
-        for i in range(self.shingle_words if count > 0 else 0):
-            codes = _mix(codes * np.uint64(0x9E3779B97F4A7C15) + ids[i:i + count])
-        return codes
+        return _shingle_codes(np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint64, len(words)), self.shingle_words)
 
     def _prints(self, codes: np.ndarray, places: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Weighted SimHash of the shingles from each start up to its end."""
@@ -117,17 +125,25 @@ class Items:
         for starts, ends in self._windows(places):
             # Windows far apart are hashed apart, so that only their own stretch is in memory.
             for part in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts) > 1000) + 1):
-                prints = self._prints(codes, places, starts[part], ends[part])
-                for i, found in zip(part, prints):
-                    near = [order[s[b]:s[b + 1]] for block, (s, order) in enumerate(self.index)
-                            for b in [int(found >> np.uint64(block * BLOCK_BITS)) & ((1 << BLOCK_BITS) - 1)]]
-                    near = np.unique(np.concatenate(near))
-                    for item in near[np.bitwise_count(self.prints[near] ^ found) <= RADIUS].tolist():
-                        alike = self._similarity(item, places[starts[i]:ends[i]])
-                        if alike >= self.similarity and alike > best.get(item, (0,))[0]:
-                            best[item] = (alike, int(starts[i]), int(ends[i]) + self.shingle_words - 2)
+                for window, item in self._near(self._prints(codes, places, starts[part], ends[part])):
+                    start, end = int(starts[part[window]]), int(ends[part[window]])
+                    alike = self._similarity(item, places[start:end])
+                    if alike >= self.similarity and alike > best.get(item, (0,))[0]:
+                        best[item] = (alike, start, end + self.shingle_words - 2)
         return best
 
+    def _near(self, prints: np.ndarray) -> list[tuple[int, int]]:
+        """(place in ``prints``, item) wherever they differ in at most ``RADIUS`` bits, in order."""
+        found = []
+        for block, (starts, order) in enumerate(self.index):
+            key = self._block(prints, block)
+            counts = starts[key + 1] - starts[key]
+            window = np.repeat(np.arange(len(prints)), counts)
+            item = order[np.arange(len(window)) + np.repeat(starts[key] - np.cumsum(counts) + counts, counts)]
+            close = np.bitwise_count(self.prints[item] ^ prints[window]) <= RADIUS
+            found.append(window[close] * len(self.prints) + item[close])
+        return [divmod(pair, len(self.prints)) for pair in np.unique(np.concatenate(found)).tolist()]
+
 
 def _words(text: str | None) -> list[bytes]:
     return text.encode("utf-8").lower().split() if text else []
@@ -141,21 +157,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, si
     occur word for word. NULL or empty texts on either side match nothing. Repeated documents
     each get their rows; repeated items are reported under each id. Items are taken in blocks
     of at most ``ITEMS_AT_ONCE``, and documents are read once per block, so memory stays
-    bounded however many items there are.
+    bounded however many items there are. Shingles are weighed by all items, whatever the blocks.
     """
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
+
+    @F.pandas_udf("struct<length:int,codes:array<long>>")
+    def shingles(texts: pd.Series) -> pd.DataFrame:
+        words = [np.array([xxhash.xxh64_intdigest(w) for w in _words(t)], np.uint64) for t in texts]
+        lengths = [min(shingle_words, len(w)) for w in words]
+        return pd.DataFrame({"length": lengths, "codes": [np.unique(_shingle_codes(w, n)).view(np.int64) for w, n in zip(words, lengths)]})
+
+    coded = items.select("item_id", "text", shingles("text").alias("_s")).select("item_id", "text", "_s.*").where("length > 0")
+    totals = {r["length"]: r["count"] for r in coded.groupBy("length").count().collect()}
+    seen = coded.select("length", F.explode("codes").alias("code")).groupBy("length", "code").count()
     blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
     match = T.StructType([
         T.StructField("item_id", benchmark.schema["item_id"].dataType), T.StructField("similarity", T.DoubleType()),
         T.StructField("first_word", T.LongType()), T.StructField("last_word", T.LongType())])
     found = None
     for block in range(blocks):
-        rows = [(r["item_id"], _words(r["text"])) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
+        chosen = coded.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        rows = [(r["item_id"], _words(r["text"])) for r in chosen.select("item_id", "text").collect()]
+        own = chosen.select("length", F.explode("codes").alias("code")).distinct()
+        seen_in: dict[int, dict[int, int]] = {}
+        for r in seen.join(own, ["length", "code"]).collect():
+            seen_in.setdefault(r["length"], {})[r["code"]] = r["count"]
         by_length: dict[int, list] = {}
         for item, words in rows:
             if words:
                 by_length.setdefault(min(shingle_words, len(words)), []).append((item, words))
-        indexes = [Items([i for i, _ in group], [w for _, w in group], length, similarity) for length, group in by_length.items()]
+        indexes = [Items([i for i, _ in group], [w for _, w in group], length, similarity, seen_in[length], totals[length])
+                   for length, group in by_length.items()]
 
         @F.pandas_udf(T.ArrayType(match))
         def search(texts: pd.Series) -> pd.Series:

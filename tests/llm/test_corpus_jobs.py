@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import (byte_bpe, decontaminate, license_scan, line_dedup, quality_model, quality_rules, simhash,
                           token_counts, token_files, toxicity)
+from shoplens.llm.token_counts import _counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -79,16 +80,19 @@ def test_prefix_counts_match_encoding_each_prefix(odd):
     library = sentencepiece.SentencePieceProcessor(model_file=f"{FOLDER}/piece_bpe_32k.model")
     for row in token_counts.count_tokens(odd).collect():
         text = row["text"] or ""
-        assert len(row["token_counts"]) == len(text)
+        counts = _counts(row["token_counts"]["steps"])
+        assert len(counts) == len(text) and row["token_counts"]["n_tokens"] == len(library.encode(text))
         for end in {len(text), len(text) // 2, len(text) // 3, min(len(text), 7)} - {0}:
-            assert row["token_counts"][end - 1] == len(library.encode(text[:end]))
+            assert counts[end - 1] == len(library.encode(text[:end]))
 
 
 def test_longest_prefix_within_a_budget(spark):
     text = prose(4, 50)
     counts = token_counts.count_tokens(spark.createDataFrame([(text,)], "text string"))
-    row = counts.select("token_counts", token_counts.longest_prefix(F.col("token_counts"), 20).alias("cut")).first()
-    assert row["cut"] == max(i + 1 for i, n in enumerate(row["token_counts"]) if n <= 20)
+    row = counts.select("token_counts.steps", token_counts.longest_prefix(F.col("token_counts"), 20).alias("cut"),
+                        token_counts.tokens_at(F.col("token_counts"), 30).alias("n")).first()
+    assert row["cut"] == max(i + 1 for i, n in enumerate(_counts(row["steps"])) if n <= 20)
+    assert row["n"] == _counts(row["steps"])[29]
 
 
 def test_byte_bpe_matches_the_library_and_round_trips(odd):
@@ -234,3 +238,24 @@ def test_quality_model_learns_from_votes(spark):
     model = quality_model.fit_quality(docs)
     rows = docs.select("doc_id", quality_model.quality_score(F.col("text"), model).alias("score")).collect()
     assert np.mean([(r["score"] >= 0.5) == bool(r["doc_id"] % 4) for r in rows]) > 0.95
+
+
+def test_texts_that_share_an_id_are_both_kept(spark):
+    texts = [prose(21, 60), prose(22, 60), prose(21, 60)]
+    docs = spark.createDataFrame([(7, texts[0], 1), (7, texts[1], 2), (8, texts[2], 3), (7, texts[0], 1)], "doc_id long, text string, key int")
+    kept = simhash.keep_one_of_each_group(docs).collect()
+    assert sorted((r["doc_id"], r["text"], r["key"]) for r in kept) == sorted([(7, texts[0], 1), (7, texts[1], 2)])
+
+
+def test_leaks_do_not_depend_on_how_items_are_dealt(spark, monkeypatch):
+    items = [prose(100 + i, 30) for i in range(12)]
+    changed = [" ".join("other" if j == 3 * i else w for j, w in enumerate(t.split())) for i, t in enumerate(items[:9])]
+    docs = spark.createDataFrame(list(enumerate([*changed, items[9], prose(5, 50)])), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+
+    def leaks():
+        return sorted((r["doc_id"], r["item_id"], round(r["similarity"], 9)) for r in decontaminate.find_leaks(docs, benchmark).collect())
+
+    at_once = leaks()
+    monkeypatch.setattr(decontaminate, "ITEMS_AT_ONCE", 3)
+    assert leaks() == at_once and (9, 9, 1.0) in at_once
