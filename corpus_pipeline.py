@@ -24,7 +24,7 @@ def passing_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without repeated runs of lines; those with no text left go."""
     changed = F.col("removed_lines") > 0
-    kept = line_dedup.remove_repeated_lines(docs).where(~changed | (F.trim("text") != ""))
+    kept = line_dedup.remove_repeated_lines(docs).where(~changed | F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 
