@@ -1,46 +1,40 @@
-"""Repeated passages removed by comparing the shortest telling runs of lines of every document.
-
-A line is a stretch of text up to a line break or the end of a sentence; a line of
-``LONG_LINE`` characters or more is cut further, after words that depend on the text alone, so
-that a passage in the middle of it is cut alike wherever it stands. A run of lines is telling
-when it is too long to repeat by chance: one line of ``LINE_CHARS`` characters, several of
-``RUN_CHARS`` together, or ``RUN_LINES`` lines of any length. Parts of a long line count a
-quarter, as phrases repeat more easily than sentences. From each line the shortest telling run
-that starts there and the shortest that ends there are compared with those of all documents,
-and the lines of later copies are deleted.
-
-Every telling run that occurs twice is deleted whole: the shortest run from one of its lines
-either ends inside it, or the shortest run up to its last line holds that line.
-
-Only hashes of runs are shuffled, and the first occurrence of a run is a grouped minimum, so a
-passage that a third of all documents share is reduced before it is shuffled and its copies are
-spread over tasks.
+"""Repeated passages removed by winnowing over the line hashes of every document.
+
+A line is a stretch of text up to a line break, the end of a sentence or the end of a clause. From
+each line the shortest run of lines with ``RUN_CHARS`` characters is hashed, and of all runs that
+begin within ``WINDOW_CHARS`` characters the one with the smallest hash is selected. Windows are
+measured in characters, so a long line fills one alone. Any passage that two documents share
+holds a whole window and its run if it is as long as both together; both documents then select the
+same run in it, whatever surrounds the passage.
+
+Only selected runs are shuffled and compared with their first occurrence. A match is extended over
+the neighbouring lines that agree on both sides, and the lines of the later copy are deleted.
+
+Each document's lines stay in the task that holds the document. The first occurrence of a run is a
+grouped minimum, reduced before it is shuffled, and copies of a very common run are spread over
+tasks by adaptive execution.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-LINE_END = r"(?<=\n)(?![\r\n])|(?<=[.!?] )(?!\s)"
-# After some word endings, all words outside the Latin script, and between equal words.
-PART_END = r"(?<=[,;:0-9dgkmpuyz] )|(?<=[^\x00-\x{24F}] )|(?<=[。，、！？；])|(?<= )(?=(\S+) \1 )"
+LINE_END = (r"(?<=\n)(?![\r\n])|(?<=[.!?] )(?!\s)|(?<=[。，、！？；])"
+            r"|(?<=[,;:|] )(?<=[^.!?,;:|\n]{30}..)(?!\s)"  # a clause ends a line if it is long enough
+            r"|(?<=[0-9dgkmpuyz] )(?<=[^.!?,;:|\n]{80})(?!\s)")  # far from any sign, some word endings do
 WHITE_SPACE = (" \t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
                "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
-LONG_LINE = 150
-LINE_CHARS = 80
-RUN_CHARS = 40
-RUN_LINES = 12
-
-
-def _lines(text: Column) -> Column:
-    """(line, weight) for the lines of a text, which put together again give the text; one
-    empty line for NULL."""
-    def cut(line: Column) -> Column:
-        parts = F.transform(F.split(line, PART_END), lambda part: F.struct(part.alias("line"), (F.length(part) / 4).cast("int").alias("weight")))
-        return F.when(F.length(line) >= LONG_LINE, parts).otherwise(F.array(F.struct(line.alias("line"), F.length(line).alias("weight"))))
-
-    return F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), LINE_END), cut))
+SIGNS = ".!?,;:|。，、！？；"
+RUN_CHARS = 60
+WINDOW_CHARS = 60
+SHORT_LINE = 8  # shorter lines count as that long, so that lists of short lines have runs, too
+# Matches grow by up to six lines on each side. The hashes of three share a number, 21 bits each.
+NEIGHBOURS = 3
+DIGEST_BITS = 21
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -48,46 +42,68 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("twin"), F.col(text_col).alias("text"))
 
 
-def _lines_needed(i: Column, step: int) -> Column:
-    """How many lines from line ``i`` on (or back, with step -1) make a telling run; else NULL."""
-    def weight(n: int) -> Column:
-        at = i + step * n
-        return F.when(at >= 0, F.get("weights", at))
+def _size(line: Column) -> Column:
+    """A line's length in a run. A part cut from a long line counts a quarter, as phrases repeat
+    more easily than sentences."""
+    whole = F.endswith(line, F.lit("\n")) | F.substring(F.rtrim(line), -1, 1).isin(*SIGNS)
+    return F.greatest(F.when(whole, F.length(line)).otherwise(F.floor(F.length(line) / 4)).cast("int"), F.lit(SHORT_LINE))
+
+
+def _digests(hashes: list[Column]) -> Column:
+    """The low bits of several line hashes in one number, the nearest line lowest."""
+    low = [F.shiftleft(F.coalesce(h, F.lit(0)).bitwiseAND((1 << DIGEST_BITS) - 1), k * DIGEST_BITS) for k, h in enumerate(hashes)]
+    return reduce(Column.bitwiseOR, low)
+
+
+def _neighbours(shift: Callable, order: WindowSpec) -> Column:
+    """Digests of the nearest lines on one side and of those beyond them."""
+    hashes = [shift("hash", k + 1).over(order) for k in range(2 * NEIGHBOURS)]
+    return F.struct(_digests(hashes[:NEIGHBOURS]).alias("near"), _digests(hashes[NEIGHBOURS:]).alias("far"))
 
-    total = weight(0)
-    needed = F.when(total >= LINE_CHARS, 1)
-    for n in range(2, RUN_LINES):
-        total = total + weight(n - 1)
-        needed = needed.when(total >= RUN_CHARS, n)
-    return needed.when(weight(RUN_LINES - 1).isNotNull(), RUN_LINES)
 
+def selected_runs(docs: DataFrame) -> DataFrame:
+    """(id, twin, run, at, n, before, after): the selected runs of every document (id, twin, text),
+    with their first line, their number of lines, and digests of the lines around them."""
+    document = Window.partitionBy("id", "twin", "copy")
+    in_order = document.orderBy("at")
+    lines = (docs.repartition("id", "twin").withColumn("copy", F.monotonically_increasing_id())
+             .select("id", "twin", "copy", F.posexplode(F.split("text", LINE_END)).alias("at", "line"))
+             .select("id", "twin", "copy", "at", F.xxhash64(F.trim("line", F.lit(WHITE_SPACE))).alias("hash"), _size(F.col("line")).alias("size")))
+    placed = lines.select("id", "twin", "copy", "at", "hash", "size", (F.sum("size").over(in_order) - F.col("size")).alias("start"),
+                          _neighbours(F.lag, in_order).alias("before"), _neighbours(F.lead, in_order).alias("after"))
+    ahead = document.orderBy("start")
+    run = ahead.rangeBetween(0, RUN_CHARS - 1)
+    # The sum of the hashes' high bits stands for a run's lines; it cannot overflow.
+    runs = placed.select("id", "twin", "copy", "start", F.sum("size").over(run).alias("size"), F.struct(
+        F.sum(F.shiftright("hash", 20)).over(run).alias("run"), "at", F.count("*").over(run).cast("int").alias("n"), "before",
+        F.last("after").over(run).alias("after")).alias("found"))
+    least = F.min(F.when(F.col("size") >= RUN_CHARS, F.col("found"))).over(ahead.rangeBetween(0, WINDOW_CHARS - 1))
+    minima = runs.select("id", "twin", "copy", "start", least.alias("found"))
+    new = ~F.col("found.at").eqNullSafe(F.lag("found.at").over(ahead))
+    return minima.withColumn("new", new).where("new AND found IS NOT NULL").select("id", "twin", "found.*")
 
-def _runs(docs: DataFrame) -> DataFrame:
-    """(run, id, twin, at, n): hashes of the shortest telling runs, their first line and length."""
-    hashed = docs.select("id", "twin", _lines(F.col("text")).alias("lines")).select(
-        "id", "twin", F.transform("lines", lambda line: F.xxhash64(F.trim(line["line"], F.lit(WHITE_SPACE)))).alias("hashes"),
-        F.col("lines.weight").alias("weights"))
 
-    def runs_at(i: Column) -> Column:  # first line and length in one number
-        ahead, back = _lines_needed(i, 1), _lines_needed(i, -1)
-        return F.array(i * 16 + ahead, (i - back + 1) * 16 + back)
+def _agreeing(one: str, other: str) -> Column:
+    """How many neighbouring lines agree, counted from the nearest."""
+    def count(part: str) -> Column:
+        differing = F.col(f"{one}.{part}").bitwiseXOR(F.col(f"{other}.{part}"))
+        return F.coalesce(*[F.when(differing.bitwiseAND((1 << (k + 1) * DIGEST_BITS) - 1) != 0, k) for k in range(NEIGHBOURS)], F.lit(NEIGHBOURS))
 
-    runs = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.size("weights") - 1), runs_at)))
-    at, n = F.floor(F.col("found") / 16).cast("int"), F.col("found") % 16
-    return hashed.select("id", "twin", "hashes", F.explode(runs).alias("found")).where("found IS NOT NULL").select(
-        F.xxhash64(F.slice("hashes", at + 1, n)).alias("run"), "id", "twin", at.alias("at"), n.alias("n"))
+    return count("near") + F.when(count("near") == NEIGHBOURS, count("far")).otherwise(0)
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, twin, lines): for documents with lines to delete, their positions from 0."""
-    runs = _runs(_keyed(docs, id_col, text_col))
-    first = (runs.groupBy("run").agg(F.count("*").alias("copies"), F.min(F.struct("id", "twin", "at")).alias("first"))
+    runs = selected_runs(_keyed(docs, id_col, text_col))
+    first = (runs.groupBy("run").agg(F.count("*").alias("copies"), F.min(F.struct("id", "twin", "at", "n", "before", "after")).alias("first"))
              .where("copies > 1").select("run", "first"))
-    later = runs.join(first, "run").where(F.struct("id", "twin", "at") > F.col("first"))
+    later = runs.join(first, "run").where((F.struct("id", "twin", "at") > F.struct("first.id", "first.twin", "first.at")) & (F.col("n") == F.col("first.n")))
     same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("twin") == F.col("first.twin"))
+    start, end = F.col("at") - _agreeing("before", "first.before"), F.col("at") + F.col("n") - 1 + _agreeing("after", "first.after")
     # Within one document a copy may touch its original, whose own lines stay.
-    start = F.when(same, F.greatest("at", F.col("first.at") + F.col("n"))).otherwise(F.col("at"))
-    return (later.select("id", "twin", F.explode(F.sequence(start, F.col("at") + F.col("n") - 1)).alias("line")).distinct()
+    start = F.greatest(F.when(same, F.greatest(start, F.col("first.at") + F.col("n"))).otherwise(start), F.lit(0))
+    return (later.select("id", "twin", start.alias("start"), end.alias("end")).where("start <= end")
+            .select("id", "twin", F.explode(F.sequence("start", "end")).alias("line")).distinct()
             .groupBy("id", "twin").agg(F.collect_list("line").alias("lines")))
 
 
@@ -99,11 +115,13 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     first copy stays. Rows equal in id and text count as one document and come out alike. Every
     input row is returned, also when no text is left. NULL texts stay NULL.
     """
-    gone = repeated_lines(docs, id_col, text_col).select(F.col("id").alias("_id"), F.col("twin").alias("_twin"), F.col("lines").alias("_gone"))
-    text = F.col(text_col)
-    joined = docs.join(gone, docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_twin")), "left")
-    lines = F.transform(F.array(_lines(text)), lambda ls: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(ls) - 1), "_gone"), lambda i: F.get(ls, i)["line"]), ""))
-    kept = F.when(F.col("_gone").isNull(), text).otherwise(F.element_at(lines, 1))
-    others = [F.col(f"`{c}`") if c != text_col else kept.alias(text_col) for c in docs.columns if c != "removed_lines"]
-    return joined.select(*others, F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("removed_lines"))
+    gone = repeated_lines(docs, id_col, text_col)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "removed_lines"]).alias("row")
+    keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("twin"), row)
+    joined = keyed.join(gone, keyed["id"].eqNullSafe(gone["id"]) & (keyed["twin"] == gone["twin"]), "left").select("row", "lines")
+    text = F.col("row")[text_col]
+    kept = F.element_at(F.transform(F.array(F.split(text, LINE_END)), lambda ls: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(ls) - 1), "lines"), lambda i: F.get(ls, i)), "")), 1)
+    new_text = F.when(F.col("lines").isNull(), text).otherwise(kept).alias(text_col)
+    return joined.select(*[new_text if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"],
+                         F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("removed_lines"))

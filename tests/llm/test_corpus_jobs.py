@@ -259,3 +259,27 @@ def test_leaks_do_not_depend_on_how_items_are_dealt(spark, monkeypatch):
     at_once = leaks()
     monkeypatch.setattr(decontaminate, "ITEMS_AT_ONCE", 3)
     assert leaks() == at_once and (9, 9, 1.0) in at_once
+
+
+def test_shared_passages_are_deleted_from_later_documents(spark):
+    """No document keeps 50 words in a row that an earlier one has, whatever surrounds them."""
+    draw = random.Random(31)
+
+    def sentences(seed: int, count: int) -> list[str]:
+        return [prose(seed * 1000 + i, draw.randint(2, 20)).capitalize() + draw.choice([". ", ".\n", ", ", "! "]) for i in range(count)]
+
+    passages = [sentences(i, 14) for i in range(5)]
+    texts = ["".join(sentences(50 + i, 6) + passages[i % 5] + sentences(90 + i, 6)) for i in range(40)]
+    docs = spark.createDataFrame([(i, t, 0, 0) for i, t in enumerate(texts)], "doc_id long, text string, _id int, lines int")
+    kept = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(docs).collect()}
+    seen: set[str] = set()
+    repeats = 0
+    for i in range(len(texts)):
+        words = kept[i]["text"].split()
+        own = {" ".join(words[j:j + 50]) for j in range(len(words) - 49)}
+        repeats += not own.isdisjoint(seen)
+        seen |= own
+    assert repeats == 0
+    assert all(kept[i]["text"] == texts[i] and kept[i]["removed_lines"] == 0 for i in range(5))
+    own_words = [len(t.split()) - len("".join(passages[i % 5]).split()) for i, t in enumerate(texts)]
+    assert all(len(kept[i]["text"].split()) >= 0.95 * own_words[i] for i in range(5, 40))
