@@ -1,7 +1,8 @@
 """License notices found by an exact set-similarity join of text blocks with templates.
 
-A block is a line of text or, as notices are often wrapped, a run of words across line breaks that
-is two to four times as long as the template. It matches a template when it holds at least a
+A block is a line of text or, as notices are often wrapped or stand inside long lines, a run of
+words across line breaks. It is at most four times as long as the template, so that words far apart
+make no notice. It matches a template when it holds at least a
 given share of the template's distinct words. Candidates come from a join on words in one global order, rarest
 first as counted over all documents: a matching pair must share a word among the first few of
 each side (prefix filter), the block must have enough template words at all (length filter),
@@ -98,12 +99,12 @@ def matching_blocks(docs: DataFrame, templates=TEMPLATES, containment: float = 0
 
     pieces = docs.where(held).select("id", "twin", "text", _words(F.col("text")).alias("all")).select(
         "id", "twin", F.explode(F.concat(lines, *map(runs, sorted(set(spans.values()))))).alias("piece"))
-    blocks = pieces.select("id", "twin", "piece.of_span", F.array_intersect(F.array(*map(F.lit, order)), F.col("piece.held")).alias("block")).where(
-        F.size("block") >= min(needed.values()))
-    tokens = blocks.select("id", "twin", "of_span", "block", F.posexplode("block").alias("at", "word"))
+    blocks = pieces.select("id", "twin", "piece.of_span", F.array_intersect(F.array(*map(F.lit, order)), F.col("piece.held")).alias("block"),
+        F.size("piece.held").alias("length")).where(F.size("block") >= min(needed.values()))
+    tokens = blocks.select("id", "twin", "of_span", "length", "block", F.posexplode("block").alias("at", "word"))
     size = F.size("block")
     pairs = tokens.join(prefixes, "word").where(
-        F.col("of_span").isin(F.lit(0), F.col("span")) & (size >= F.col("needed")) & (F.col("at") <= size - F.col("needed"))
+        F.col("of_span").isin(F.lit(0), F.col("span")) & (F.col("length") <= 2 * F.col("span")) & (size >= F.col("needed")) & (F.col("at") <= size - F.col("needed"))
         & (1 + F.least(size - F.col("at"), F.size("words") - F.col("place")) - 1 >= F.col("needed")))
     overlap = F.size(F.array_intersect("block", "words"))
     return pairs.where(overlap >= F.col("needed")).select("id", "twin", "label", (overlap / F.size("words")).alias("containment"))

@@ -164,6 +164,13 @@ def test_license_notices_wrapped_over_lines(spark):
     assert [(r["labels"], r["score"]) for r in rows] == [("bsd", 1.0), ("mit", 1.0), ("", 0.0)]
 
 
+def test_license_words_far_apart_in_one_line_are_no_notice(spark):
+    texts = [f"Mit {prose(1, 300)} license", f"{prose(2, 200)} under the MIT License {prose(3, 200)}"]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    rows = license_scan.scan_licenses(docs).orderBy("doc_id").collect()
+    assert [(r["labels"], r["score"]) for r in rows] == [("", 0.0), ("mit", 1.0)]
+
+
 def test_repeated_passages_are_deleted_from_later_documents(spark, odd):
     passage = " ".join(f"{prose(50 + i, 9).capitalize()}." for i in range(7))
     docs = spark.createDataFrame([(100 + i, f"{prose(i, 30)}. {passage} {prose(900 + i, 30)}", None, None, None) for i in range(5)], SCHEMA)
