@@ -150,3 +150,19 @@ def test_quality_report_covers_every_declared_rule(spark, sf_small):
         "accepted_values:shop_orders.status", "accepted_values:payments.method", "accepted_values:payments.status",
         "range:products.price", "range:products.stock_qty", "range:order_items.quantity", "range:order_items.unit_price", "range:payments.amount"}
     assert len(found) == 77
+
+
+def test_recommendations_read_lists_past_their_heads_only_where_needed(spark):
+    """Made-up sales: 30 products bought together in every order of customers 1 to 6, who own all of them;
+    customer 7 owns one product, customer 8 all but the last seven."""
+    baskets = [(c, range(1, 31)) for c in range(1, 7)] + [(7, [3]), (8, range(1, 24))]
+    orders = spark.createDataFrame([(c, c) for c, _ in baskets], "order_id long, customer_id long")
+    items = spark.createDataFrame([(c, p) for c, ps in baskets for p in ps], "order_id long, product_id long")
+    products = spark.range(1, 31).withColumnRenamed("id", "product_id")
+    got = {(r["customer_id"], r["rank"]): (r["product_id"], r["because_product_id"]) for r in recommend.recommend_products(products, orders, items).collect()}
+    # Products up to 23 share seven orders of seven or eight, so the last seven come with six of them; their own lists tie.
+    assert got == {(7, k + 1): (p, 3) for k, p in enumerate((1, 2, 4, 5, 6))} | {(8, k + 1): (24 + k, 1) for k in range(5)}
+    owned = items.join(orders, "order_id").select("customer_id", "product_id")
+    found = recommend._best_of_heads(owned, recommend.neighbours(products, items, 5), 5, 30)
+    assert found.where("customer_id = 7").count() == 5  # its list of 29 is not read past the head
+    assert found.where("customer_id = 8 AND best IS NULL").count() == 23
