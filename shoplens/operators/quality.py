@@ -115,15 +115,19 @@ def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Child rows whose non-NULL reference matches no parent key (left anti joins)."""
+    """Child rows whose non-NULL reference matches no parent key (left anti joins).
+
+    Both sides are dealt over all shuffle partitions. Ids take so few bytes when compressed that
+    adaptive execution would merge tens of millions of rows into one task, to be sorted there."""
     frames = []
     for child, col, parent, key in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
         first = SCHEMAS[child].fieldNames()[0]
         parents = tables[parent].select(F.col(key).alias(col)).where(F.col(col).isNotNull())
-        frames.append(tables[child].select(first, col).where(F.col(col).isNotNull())
-                      .join(parents.distinct(), col, "left_anti")
+        parts = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        frames.append(tables[child].select(first, col).where(F.col(col).isNotNull()).repartition(parts, col)
+                      .join(parents.repartition(parts, col), col, "left_anti")
                       .select(F.lit(f"{child}.{col}").alias("relationship"),
                               F.col(first).cast("bigint").alias("child_id"),
                               F.col(col).cast("bigint").alias("missing_value")))

@@ -166,3 +166,9 @@ def test_recommendations_read_lists_past_their_heads_only_where_needed(spark):
     found = recommend._best_of_heads(owned, recommend.neighbours(products, items, 5), 5, 30)
     assert found.where("customer_id = 7").count() == 5  # its list of 29 is not read past the head
     assert found.where("customer_id = 8 AND best IS NULL").count() == 23
+
+
+def test_references_are_dealt_over_all_tasks(spark, sf_small):
+    """However well ids compress, a task sorts its share of the rows only."""
+    violations = QO.foreign_key_violations(Q.raw_tables(spark, sf_small))
+    assert violations.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
