@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal as D
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from duck_tables import duck_views
@@ -69,6 +70,15 @@ def test_frequent_itemsets_match_brute_force(spark, sf_small):
                 assert got[subset] >= n
 
 
+def test_itemset_trees_are_spread_by_the_number_of_baskets(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(B, "BASKETS_PER_TASK", 10)
+    monkeypatch.setattr(B, "FPGrowth", lambda **settings: tasks.append(settings["numPartitions"]) or FPGrowth(**settings))
+    rows = spark.createDataFrame([(i, [1, 2 + i % 2]) for i in range(45)], "order_id long, items array<long>")
+    assert {(*r["items"], r["orders"]) for r in B.frequent_sets(rows, 23).collect()} == {(1, 45), (2, 23), (1, 2, 23)}
+    assert tasks == [5]
+
+
 def test_identity_components_match_union_find(spark):
     # made-up customers for the test: shared e-mails in other case and padding, and
     # name-plus-signup matches that chain three records together
