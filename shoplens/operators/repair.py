@@ -45,7 +45,11 @@ def repaired(table: str, rows: DataFrame, parents: dict[str, DataFrame]) -> Data
     for the others, which keep their given values. ``parents`` holds the repaired tables that
     this one refers to."""
     columns = SCHEMAS[table].fieldNames()
-    given = rows.select(*columns).distinct()
+    given = rows.select(*columns)
+    if "order_id" in columns[1:]:
+        # Dealt once for both the copies and the orders they refer to.
+        given = given.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "order_id")
+    given = given.distinct()
     if table == "customers":
         # Matched on the id, of which there is one per customer, however many share an address.
         owners = given.where("email IS NOT NULL").groupBy("email").agg(F.min("customer_id").alias("_owner")).select("_owner")

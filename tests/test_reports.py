@@ -172,3 +172,9 @@ def test_references_are_dealt_over_all_tasks(spark, sf_small):
     """However well ids compress, a task sorts its share of the rows only."""
     violations = QO.foreign_key_violations(Q.raw_tables(spark, sf_small))
     assert violations.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_repair_deals_lines_once_for_copies_and_orders(spark, sf_small):
+    tables = Q.raw_tables(spark, sf_small)
+    plan = repair.repaired("order_items", tables["order_items"], tables)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(order_id" in plan and "hashpartitioning(order_item_id" not in plan
