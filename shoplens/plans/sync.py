@@ -24,12 +24,18 @@ def stored_table(spark: SparkSession, root: str, table: str) -> PartedTable:
     return PartedTable(spark, f"{root}/{table}", F.col(MONTH), lambda rows: rows)
 
 
+def _dealt(rows: DataFrame, key: str) -> DataFrame:
+    """Rows dealt by a key over all shuffle partitions, which adaptive execution then leaves apart: ids
+    take so few bytes when compressed that it would merge too many rows for a task's memory."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def _with_months(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Each table with the month of the order as a number like 202611, 0 where it is not known."""
     number = (F.year("order_date") * 100 + F.month("order_date")).cast("int")
     orders = tables["shop_orders"].withColumn(MONTH, F.coalesce(number, F.lit(0)))
     months = orders.groupBy("order_id").agg(F.max(MONTH).alias(MONTH))
-    parts = {t: tables[t].join(months, "order_id", "left").select(*tables[t].columns, F.coalesce(MONTH, F.lit(0)).alias(MONTH))
+    parts = {t: _dealt(tables[t], "order_id").join(months, "order_id", "left").select(*tables[t].columns, F.coalesce(MONTH, F.lit(0)).alias(MONTH))
              for t in SYNCED_TABLES[1:]}
     return {"shop_orders": orders} | parts
 
@@ -44,7 +50,7 @@ def differences(stored: DataFrame, export: DataFrame, key: str) -> DataFrame:
     none = F.lit(None).cast("int")
     both = stored.select(*columns, F.col(MONTH).alias("old"), none.alias("new")).unionByName(
         export.select(*columns, none.alias("old"), F.col(MONTH).alias("new")))
-    rows = both.groupBy(*columns).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    rows = _dealt(both, key).groupBy(*columns).agg(F.max("old").alias("old"), F.max("new").alias("new"))
     moved = ~F.col("old").eqNullSafe(F.col("new"))
     by_key = rows.groupBy(F.col(key).alias("row_id")).agg(
         F.count("old").alias("n_old"), F.count("new").alias("n_new"), F.max(F.col("old").isNull() | F.col("new").isNull()).alias("differs"),
@@ -69,6 +75,7 @@ def sync_tables(spark: SparkSession, exports: dict[str, DataFrame], root: str) -
         changes = spark.read.parquet(f"{folder}/{table}")
         months = [r["month"] for r in changes.select(F.explode("months").alias("month")).distinct().collect()]
         if months:
-            target.write(export.where(F.col(MONTH).isin(months)).distinct(), target.last_batch() + 1, drop=[f"{PART}={m}" for m in months])
+            # A month's rows come together, so that it is stored in few files.
+            target.write(export.where(F.col(MONTH).isin(months)).distinct().hint("rebalance", MONTH), target.last_batch() + 1, drop=[f"{PART}={m}" for m in months])
         found.append(changes.where("change IS NOT NULL").select(F.lit(table).alias("table_name"), "row_id", "change"))
     return reduce(DataFrame.unionByName, found)

@@ -7,6 +7,8 @@ import json
 import tempfile
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from shoplens.plans.sync import MONTH, SYNCED_TABLES, stored_table, sync_tables
 from shoplens.sources.schemas import SCHEMAS
 from shoplens.sources.store import read_marker
@@ -49,3 +51,13 @@ def test_stored_tables_follow_the_export(spark):
 
     assert sync_tables(spark, newer, root).isEmpty()
     assert {t: files(spark, root, t) for t in SYNCED_TABLES} == after
+
+
+def test_rows_are_compared_in_all_tasks(spark):
+    """However well ids compress, a task compares its share of the rows only."""
+    from shoplens.plans.sync import differences
+    stored = spark.createDataFrame([(i, "paid", 202611) for i in range(40)], "order_id long, status string, order_month int")
+    export = stored.withColumn("status", F.lit("pending"))
+    found = differences(stored, export, "order_id")
+    assert found.count() == 40
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
