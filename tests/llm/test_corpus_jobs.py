@@ -278,6 +278,11 @@ def test_leaks_do_not_depend_on_how_items_are_dealt(spark, monkeypatch):
     assert leaks() == at_once and (9, 9, 1.0) in at_once
 
 
+def test_runs_are_selected_without_moving_texts(odd):
+    runs = line_dedup.selected_runs(odd.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("twin"), "text"))
+    assert "Exchange" not in runs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_shared_passages_are_deleted_from_later_documents(spark):
     """No document keeps 50 words in a row that an earlier one has, whatever surrounds them."""
     draw = random.Random(31)
